@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 # Row bound under which a dimension may be broadcast to every task.
 MAX_BROADCAST_ROWS = 100_000
 
+# Size checks already made in this process, keyed by plan and input files.
+_checked: dict[tuple, bool] = {}
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table is unexpectedly large.
+    when the table is unexpectedly large. Its outcome is remembered per plan
+    and set of input files, so a dimension used by many steps is counted once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df

@@ -154,12 +154,16 @@ class AllocationLoad:
 
     @cached_property
     def typed(self) -> DataFrame:
-        """Cleaned, typed income rows; absent columns are 0, nothing is null."""
+        """Cleaned, typed income rows; absent columns are 0, nothing is null.
+
+        Staged once: the audit counts and the fact table both read it, so the
+        projection, key filter and cleaning run a single time.
+        """
         nums = []
         for c in hdr.NUMERIC_COLUMNS:
             v = clean_numeric(F.col(c), keep_sign=self.keep_sign)
             nums.append((F.coalesce(v.try_cast("int"), F.lit(0)) if c == "lg_count" else v).alias(c))
-        return self.valid.select("file_id", "row_idx", "key", F.col("display").alias("state"), *nums)
+        return stage(self.valid.select("file_id", "row_idx", "key", F.col("display").alias("state"), *nums))
 
     # ---- outputs -----------------------------------------------------
     @cached_property

@@ -54,29 +54,34 @@ def write_with_fallback(
     fallback_format: str = "parquet",
 ) -> WriteResult:
     """Write to ``primary``; on any failure overwrite ``fallback`` with the
-    same rows and schema. A failure of the fallback propagates."""
-    staged = df.checkpoint(eager=True)
-    n = staged.count()
+    same rows and schema. A failure of the fallback propagates.
+
+    ``df`` should be cheap to recompute (a staged load is), since the
+    fallback write evaluates it again. ``rows_written`` counts this run's
+    rows, read back from the file footers of what was written.
+    """
+    spark = df.sparkSession
+    n = df.count() if mode == "append" else None
     try:
-        write_table(staged, primary, mode, primary_format)
-        return WriteResult("primary", n)
+        write_table(df, primary, mode, primary_format)
+        return WriteResult("primary", n if n is not None else spark.read.format(primary_format).load(primary).count())
     except Exception:  # any primary failure switches to the fallback target
-        staged.write.format(fallback_format).mode("overwrite").option("overwriteSchema", "true").save(fallback)
-        return WriteResult("fallback", n)
+        df.write.format(fallback_format).mode("overwrite").option("overwriteSchema", "true").save(fallback)
+        return WriteResult("fallback", spark.read.format(fallback_format).load(fallback).count())
 
 
 def guarded_replace(df: DataFrame, target: str, fmt: str = "parquet") -> tuple[str, int]:
     """Replace ``target`` with ``df`` unless ``df`` is empty.
 
     Returns ``('written', rows)`` or ``('skipped', 0)``; when skipped the
-    target is not opened for writing at all.
+    target is not opened for writing at all. ``df`` must not read ``target``
+    (stage it first if it does). The emptiness check reads one row; the row
+    count comes from the footers of the written files.
     """
-    staged = df.checkpoint(eager=True)
-    n = staged.count()
-    if n == 0:
+    if df.isEmpty():
         return "skipped", 0
-    write_table(staged, target, "overwrite", fmt)
-    return "written", n
+    write_table(df, target, "overwrite", fmt)
+    return "written", df.sparkSession.read.format(fmt).load(target).count()
 
 
 def append_rows(history: DataFrame, new_rows: DataFrame, target: str) -> None:
