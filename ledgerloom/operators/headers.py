@@ -56,18 +56,14 @@ def resolve_headers(headers: DataFrame, aliases: DataFrame) -> DataFrame:
     )
     # Per (file, header): the highest entry among the aliases that picked it.
     winners = picks.groupBy("file_id", "pos").agg(F.max("entry_idx").alias("entry_idx"))
-    chosen = (
-        winners.join(a.select("entry_idx", F.col("target_column").alias("column")), "entry_idx")
-        .join(headers, ["file_id", "pos"])
-        .select("file_id", "pos", "header", "column", F.lit("alias").alias("rule"))
-    )
-    targets = a.select(F.col("target_column").alias("header")).distinct()
-    kept = (
-        headers.join(chosen.select("file_id", "pos"), ["file_id", "pos"], "left_anti")
-        .join(F.broadcast(targets), "header", "left_semi")
-        .select("file_id", "pos", "header", F.col("header").alias("column"), F.lit("kept").alias("rule"))
-    )
-    return chosen.unionByName(kept)
+    chosen = winners.join(a.select("entry_idx", F.col("target_column").alias("_alias_col")), "entry_idx").drop("entry_idx")
+    # One pass over the headers settles both rules: an alias choice, else a
+    # header that already carries a target name keeps it.
+    targets = F.broadcast(a.select(F.col("target_column").alias("_target")).distinct())
+    j = headers.join(chosen, ["file_id", "pos"], "left").join(targets, F.col("header") == F.col("_target"), "left")
+    column = F.coalesce(F.col("_alias_col"), F.col("_target"))
+    rule = F.when(F.col("_alias_col").isNotNull(), F.lit("alias")).otherwise(F.lit("kept"))
+    return j.where(column.isNotNull()).select("file_id", "pos", "header", column.alias("column"), rule.alias("rule"))
 
 
 def column_positions(resolved: DataFrame) -> DataFrame:
