@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws, thousands
 from .dims import bounded_broadcast
+from ..storage import stage
 
 GROSS = "total_gross_amount"
 COMPONENTS = (
@@ -330,7 +331,7 @@ def sort_output(fact: DataFrame) -> DataFrame:
     the plan, as a broadcast of at most a few thousand rows.
     """
     keys_ = ["disbursement_date", "state", "source_file", GROSS]
-    sorted_df = fact.select(*keys_).orderBy(*keys_, F.rand(7)).checkpoint(eager=True)
+    sorted_df = stage(fact.select(*keys_).orderBy(*keys_, F.rand(7)))
     indexed = sorted_df.select(
         *keys_, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
     )

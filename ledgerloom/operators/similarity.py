@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..storage import stage
+
 
 def file_sets(fact_with_file: DataFrame) -> DataFrame:
     """Distinct elements per file: ``(file_id, disbursement_date, elem)``."""
@@ -62,11 +64,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     edge in both directions and keeps the minimum; the loop on the driver only
     counts rounds, no data is collected.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    both = stage(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    labels = stage(nodes.select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         sent = both.join(labels.withColumnRenamed("id", "a"), "a").select(F.col("b").alias("id"), "label")
-        new = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        new = stage(labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
@@ -76,8 +78,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 def near_duplicate_files(fact_with_file: DataFrame, threshold: float = 0.9) -> DataFrame:
     """One row per loaded file: its group's smallest file id and group size."""
-    elems = file_sets(fact_with_file).checkpoint(eager=True)
-    sig = _signatures(elems).checkpoint(eager=True)
+    elems = stage(file_sets(fact_with_file))
+    sig = stage(_signatures(elems))
     reps_of = sig.groupBy("disbursement_date", "_set").agg(F.min("file_id").alias("rep"))
     sig = sig.join(reps_of, ["disbursement_date", "_set"])
     reps = sig.where(F.col("file_id") == F.col("rep")).select("file_id", "size")

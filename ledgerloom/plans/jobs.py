@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.calendar import month_from_filename as month_token
 from ..functions.numeric import clean_numeric as clean_cell
 from ..operators import audit as aud
 from ..operators import deductions as ded
@@ -24,6 +23,7 @@ from ..streaming import loads as stream
 from ..streaming import watermark
 from . import sinks
 from .load import FACT_COLUMNS, AllocationLoad, load
+from ..storage import stage
 
 
 def _store(spark: SparkSession, folder: str) -> ReportStore:
@@ -249,7 +249,7 @@ def merge_into_history(spark: SparkSession, folder: str) -> DataFrame:
     ld = _load(spark, folder)
     target = f"{out}/history"
     sinks.write_table(ld.store.allocation_history.select(*FACT_COLUMNS), target)
-    merged = sinks.merge_newest(spark.read.parquet(target), ld.fact_with_file).checkpoint(eager=True)
+    merged = stage(sinks.merge_newest(spark.read.parquet(target), ld.fact_with_file))
     sinks.write_table(merged, target)
     return spark.read.parquet(target).select(*FACT_COLUMNS)
 

@@ -32,6 +32,7 @@ from ..operators import deductions as ded
 from ..operators import keys, sheets
 from ..sources import listing, workbooks
 from ..sources.tables import ReportStore
+from ..storage import stage
 
 FACT_SCHEMA = (
     "state string, lg_count int, statutory_allocation bigint, oil_derivation bigint, "
@@ -43,9 +44,6 @@ FACT_COLUMNS = [c.strip().split(" ")[0] for c in FACT_SCHEMA.split(",")]
 AUDIT_COLUMNS = ["file_id", "path", "year", "month_number", "status", "reason", "n_rows"]
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint storage and cut its lineage."""
-    return df.checkpoint(eager=True)
 
 
 @dataclass

@@ -8,28 +8,12 @@ empty or failed load leaves the existing table untouched.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
-def work_dir(spark: SparkSession) -> str:
-    """A fresh folder for this run under the shared checkpoint storage.
-
-    The location comes from the session (``spark.checkpoint.dir``); nothing
-    is written to a machine-local temporary folder.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        base = jdir.get() if jdir.isDefined() else None
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/ledgerloom-{uuid.uuid4().hex[:12]}"
+from ..storage import work_dir  # re-exported for callers of the sinks
 
 
 def write_table(df: DataFrame, target: str, mode: str = "overwrite", fmt: str = "parquet", partition_by=None) -> None:

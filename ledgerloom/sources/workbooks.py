@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import xlsx
+from ..storage import stage
 
 # Ship the decoder by value so executors need no installed copy of this
 # package; it only depends on the standard library and pyarrow.
@@ -36,7 +37,7 @@ def staged_decode(blobs: DataFrame) -> DataFrame:
     ``spark.checkpoint.dir``, so a lost executor does not force re-decoding
     and the Python stage is not repeated by each consumer of the rows.
     """
-    return decode_workbooks(blobs).checkpoint(eager=True)
+    return stage(decode_workbooks(blobs))
 
 
 def scan_workbooks(decoded: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.dims import bounded_broadcast
+from ..storage import stage
 
 
 def late_by_watermark(files: DataFrame, delay_days: int = 90) -> DataFrame:
@@ -37,7 +38,7 @@ def late_by_watermark(files: DataFrame, delay_days: int = 90) -> DataFrame:
 
 def watermarked_monthly_totals(fact_with_file: DataFrame, delay_days: int = 90) -> DataFrame:
     files = fact_with_file.select("file_id", "modified_at", "disbursement_date").distinct()
-    flags = late_by_watermark(files, delay_days).checkpoint(eager=True)
+    flags = stage(late_by_watermark(files, delay_days))
     dropped = flags.groupBy("disbursement_date").agg(F.count_if("late").cast("bigint").alias("dropped_files"))
     kept = fact_with_file.join(flags.where(~F.col("late")).select("file_id"), "file_id", "left_semi")
     totals = kept.groupBy("state", "disbursement_date").agg(F.sum("total_gross_amount").cast("bigint").alias("total"))
