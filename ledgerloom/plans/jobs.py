@@ -230,12 +230,22 @@ def write_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(res.target, res.rows_written)], "target string, rows_written bigint")
 
 
-def empty_load_guard(spark: SparkSession, folder: str) -> DataFrame:
+def empty_load_guard(spark: SparkSession, folder: str, years=listing.DEFAULT_YEARS) -> DataFrame:
+    """Replace the fact table only when the load yields rows; a missing store
+    or a year list that discovers nothing is reported as skipped."""
     out = sinks.work_dir(spark)
-    action, n = sinks.guarded_replace(_load(spark, folder).fact, f"{out}/fact")
+    if not _exists(spark, f"{folder.rstrip('/')}/report_files.parquet"):
+        action, n = "skipped", 0
+    else:
+        action, n = sinks.guarded_replace(_load(spark, folder, years=years).fact, f"{out}/fact")
     return spark.createDataFrame([(action, n)], "action string, rows bigint")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def append_load_to_history(spark: SparkSession, folder: str) -> DataFrame:
     out = sinks.work_dir(spark)
     ld = _load(spark, folder)

@@ -85,6 +85,9 @@ def test_empty_store_skips_and_summarises(spark, scratch):
     assert jobs.load_allocations(spark, str(folder)).count() == 0
     assert tuple(jobs.empty_load_guard(spark, str(folder)).first()) == ("skipped", 0)
     assert tuple(jobs.load_summary(spark, str(folder)).first()) == (0, 1, 0)
+    assert tuple(jobs.empty_load_guard(spark, str(scratch / "no-such-store")).first()) == ("skipped", 0)
+    _, odd = odd_store(scratch)
+    assert tuple(jobs.empty_load_guard(spark, str(odd), years=[1999]).first()) == ("skipped", 0)
 
 
 @pytest.mark.parametrize("store", ["sf0.01", "odd"])
