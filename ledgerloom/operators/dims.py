@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 # Row bound under which a dimension may be broadcast to every task.
 MAX_BROADCAST_ROWS = 100_000
 
+# Row bound for per-file tables (one small row per workbook: ids, tab choice,
+# header positions, calendar). Below it the row tables join them without a
+# shuffle; above it the join shuffles on file_id and adaptive execution splits
+# any file whose rows crowd one partition.
+MAX_BROADCAST_FILES = 2_000_000
+
 # Size checks already made in this process, keyed by plan and input files.
 _checked: dict[tuple, bool] = {}
 
@@ -28,3 +34,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     if key not in _checked:
         _checked[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _checked[key] else df
+
+
+def per_file(df: DataFrame) -> DataFrame:
+    """A per-file table prepared for joining to a row table on ``file_id``."""
+    return bounded_broadcast(df, MAX_BROADCAST_FILES)

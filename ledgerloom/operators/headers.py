@@ -84,10 +84,11 @@ def project_canonical(rows: DataFrame, positions: DataFrame) -> DataFrame:
 
     ``rows`` are the non-empty data rows ``(file_id, row_idx, cells)``; rows
     of files without any resolved column are kept with every column null.
-    The raw ``cells`` and a ``present`` flag per numeric column ride along
-    for the quarantine and cleaning audits.
+    The raw ``cells``, a ``present`` flag per numeric column and
+    ``has_state`` ride along for the key filter and the audits.
     """
     joined = rows.join(positions, "file_id", "left")
     cols = [cell_or_null(F.get(F.col("cells"), F.col(f"pos_{c}"))).alias(c) for c in CANONICAL_COLUMNS]
     present = F.array(*[F.col(f"pos_{c}").isNotNull() for c in NUMERIC_COLUMNS]).alias("present")
-    return joined.select("file_id", "row_idx", *cols, "cells", present)
+    has_state = F.col("pos_state").isNotNull().alias("has_state")
+    return joined.select("file_id", "row_idx", *cols, "cells", present, has_state)

@@ -22,18 +22,14 @@ def with_keys(projected: DataFrame) -> DataFrame:
     return projected.withColumn("key", normalize_key(F.col("state")))
 
 
-def filter_valid_keys(keyed: DataFrame, beneficiaries: DataFrame, has_state: DataFrame) -> DataFrame:
+def filter_valid_keys(keyed: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """Rows whose key equals a listed ``state_key``; ``display`` added.
 
-    ``has_state`` lists the files whose headers resolved a state column;
-    rows of other files never pass, whatever their cells say.
+    Rows of files whose headers resolved no state column never pass,
+    whatever their cells say (``has_state`` is false for them).
     """
     dim = bounded_broadcast(display_names(beneficiaries))
-    return (
-        keyed.join(has_state, "file_id", "left_semi")
-        .join(dim, F.col("key") == F.col("state_key"), "inner")
-        .drop("state_key")
-    )
+    return keyed.where(F.col("has_state")).join(dim, F.col("key") == F.col("state_key"), "inner").drop("state_key")
 
 
 def rejected_keys(keyed: DataFrame, beneficiaries: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import is_empty_cell, strip_ws
+from .dims import per_file
 
 
 def _tab_is(name: str):
@@ -47,7 +48,7 @@ def sheet_rows_of(content: DataFrame, tabs: DataFrame, idx_col: str) -> DataFram
     Copies of one spreadsheet row are equal in every column, so a plain
     ``distinct`` removes them with a hash aggregate that combines map-side.
     """
-    chosen = tabs.where(F.col(idx_col).isNotNull()).select("file_id", F.col(idx_col).alias("sheet_idx"))
+    chosen = per_file(tabs.where(F.col(idx_col).isNotNull()).select("file_id", F.col(idx_col).alias("sheet_idx")))
     return content.join(chosen, ["file_id", "sheet_idx"], "left_semi").select("file_id", "row_idx", "cells").distinct()
 
 

@@ -30,6 +30,7 @@ from ..functions.numeric import cell_class, clean_numeric
 from ..operators import headers as hdr
 from ..operators import deductions as ded
 from ..operators import keys, sheets
+from ..operators.dims import per_file
 from ..sources import listing, workbooks
 from ..sources.tables import ReportStore
 from ..storage import stage
@@ -82,11 +83,16 @@ class AllocationLoad:
         return self.discovered.where(F.col("month_number") != 0)
 
     # ---- content -----------------------------------------------------
+    @cached_property
+    def scope_ids(self) -> DataFrame:
+        """File ids whose content this load reads (staged, one row per file)."""
+        files = self.loadable if self.scope == "loadable" else self.discovered
+        return stage(files.select("file_id"))
+
     def _in_scope(self, df: DataFrame) -> DataFrame:
         if self.scope == "all":
             return df
-        files = self.loadable if self.scope == "loadable" else self.discovered
-        return df.join(files.select("file_id"), "file_id", "left_semi")
+        return df.join(per_file(self.scope_ids), "file_id", "left_semi")
 
     @cached_property
     def decoded(self) -> DataFrame:
@@ -98,7 +104,7 @@ class AllocationLoad:
         rows = self._in_scope(self.store.sheet_rows)
         if not self.use_blobs:
             return rows.select(*workbooks.ROW_COLUMNS)
-        blobs = self.store.workbook_blobs.select("file_id")
+        blobs = per_file(self.decoded.select("file_id").distinct())
         return workbooks.workbook_content(rows, blobs, self.decoded)
 
     @cached_property
@@ -131,15 +137,12 @@ class AllocationLoad:
 
     @cached_property
     def positions(self) -> DataFrame:
-        return hdr.column_positions(self.resolved)
-
-    @cached_property
-    def has_state(self) -> DataFrame:
-        return self.positions.where(F.col("pos_state").isNotNull()).select("file_id")
+        """Per file, the position of each canonical column (staged)."""
+        return stage(hdr.column_positions(self.resolved))
 
     @cached_property
     def projected(self) -> DataFrame:
-        return hdr.project_canonical(self.data_rows, self.positions)
+        return hdr.project_canonical(self.data_rows, per_file(self.positions))
 
     @cached_property
     def keyed(self) -> DataFrame:
@@ -148,7 +151,7 @@ class AllocationLoad:
     @cached_property
     def valid(self) -> DataFrame:
         """Rows whose key is a listed beneficiary, with its display name."""
-        return keys.filter_valid_keys(self.keyed, self.store.beneficiaries, self.has_state)
+        return keys.filter_valid_keys(self.keyed, self.store.beneficiaries)
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -164,21 +167,24 @@ class AllocationLoad:
         return stage(self.valid.select("file_id", "row_idx", "key", F.col("display").alias("state"), *nums))
 
     # ---- outputs -----------------------------------------------------
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """Per loadable file: its arrival time and the calendar columns (staged)."""
+        return stage(
+            self.loadable.select(
+                "file_id", "modified_at", "year", "month_number", "month_name", "disbursement_date", "president", "source_file"
+            )
+        )
+
     @cached_property
     def fact(self) -> DataFrame:
         """The allocation fact table: one row per valid income row."""
-        per_file = self.loadable.select(
-            "file_id", "year", "month_number", "month_name", "disbursement_date", "president", "source_file"
-        )
-        return self.typed.join(per_file, "file_id").select(*FACT_COLUMNS)
+        return self.typed.join(per_file(self.calendar), "file_id").select(*FACT_COLUMNS)
 
     @cached_property
     def fact_with_file(self) -> DataFrame:
         """Fact rows with their file's id and modification time."""
-        per_file = self.loadable.select(
-            "file_id", "modified_at", "year", "month_number", "month_name", "disbursement_date", "president", "source_file"
-        )
-        return self.typed.join(per_file, "file_id").select("file_id", "modified_at", *FACT_COLUMNS)
+        return self.typed.join(per_file(self.calendar), "file_id").select("file_id", "modified_at", *FACT_COLUMNS)
 
     @cached_property
     def audit(self) -> DataFrame:
