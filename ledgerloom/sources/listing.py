@@ -3,7 +3,7 @@
 The listing has one row per file found under the report folders
 (``file_id, path, base_dir, year_folder, file_name, size_bytes,
 modified_at``). A live folder tree can be turned into the same shape with
-``list_report_folder``.
+``read_report_folder``.
 """
 
 from __future__ import annotations
@@ -97,39 +97,51 @@ def folder_inventory(report_files: DataFrame, years: Iterable[int] = DEFAULT_YEA
     )
 
 
-def list_report_folder(spark: SparkSession, base: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
-    """Build a listing table from a live folder tree ``{base}/{year}/...``.
-
-    Uses Spark's binary-file source with recursive lookup, so listing runs
-    through the cluster's file system client; only metadata columns are
-    selected, which keeps file contents out of the plan.
-    """
-    paths = [f"{base.rstrip('/')}/{int(y)}" for y in years]
-    jvm_fs = spark._jsc.hadoopConfiguration()
+def _existing_year_folders(spark: SparkSession, base: str, years: Iterable[int]) -> list[str]:
+    """Year folders that exist; a missing folder is skipped, not an error."""
+    conf = spark._jsc.hadoopConfiguration()
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    existing = []
-    for p in paths:
-        hp = hadoop_path(p)
-        if hp.getFileSystem(jvm_fs).exists(hp):
-            existing.append(p)
-    if not existing:
-        return spark.createDataFrame(
-            [], "file_id bigint, path string, base_dir string, year_folder int, file_name string, size_bytes bigint, modified_at timestamp_ntz"
-        )
-    listed = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(existing)
-        .select("path", "length", "modificationTime")
+    out = []
+    for y in years:
+        hp = hadoop_path(f"{base.rstrip('/')}/{int(y)}")
+        if hp.getFileSystem(conf).exists(hp):
+            out.append(str(hp))
+    return out
+
+
+def read_report_folder(spark: SparkSession, base: str, years: Iterable[int] = DEFAULT_YEARS) -> tuple[DataFrame, DataFrame]:
+    """Listing and workbook bytes of a live folder tree ``{base}/{year}/...``.
+
+    One binary-file scan with recursive lookup serves both: the listing keeps
+    the metadata columns, the blobs keep ``content`` only for names a load
+    opens, so other files are never read. Returns ``(report_files,
+    workbook_blobs)`` shaped like the store tables. Spark's file source skips
+    names starting with ``_`` or ``.``; those files never reach the listing.
+    """
+    base = base.rstrip("/")
+    folders = _existing_year_folders(spark, base, years)
+    listing_schema = (
+        "file_id bigint, path string, base_dir string, year_folder int, file_name string, size_bytes bigint, modified_at timestamp_ntz"
     )
-    clean_path = F.regexp_replace(F.col("path"), r"^file:", "")
-    below_base = F.substring(clean_path, len(base.rstrip("/")) + 2, 1 << 20)
-    return listed.select(
-        F.xxhash64(clean_path).alias("file_id"),
-        clean_path.alias("path"),
-        F.lit(base.rstrip("/")).alias("base_dir"),
-        F.regexp_extract(below_base, r"^([0-9]{4})/", 1).cast("int").alias("year_folder"),
-        F.url_decode(base_name(clean_path)).alias("file_name"),
+    if not folders:
+        empty = spark.createDataFrame([], listing_schema)
+        return empty, spark.createDataFrame([], "file_id bigint, content binary")
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+    path = F.regexp_replace(F.col("path"), r"^file:(//)?", "/")
+    path = F.regexp_replace(path, r"^/+", "/")
+    below = F.substring(path, len(base) + 2, 1 << 20)
+    name = F.url_decode(F.substring_index(path, "/", -1))
+    files = raw.select(
+        F.xxhash64(path).alias("file_id"),
+        path.alias("path"),
+        F.lit(base).alias("base_dir"),
+        F.regexp_extract(below, r"^([0-9]{4})/", 1).cast("int").alias("year_folder"),
+        name.alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        "content",
     )
+    report_files = files.drop("content")
+    opened = F.col("file_name").endswith(".xlsx") & ~F.col("file_name").startswith("~$") & (F.col("size_bytes") > 0)
+    blobs = files.where(opened).select("file_id", "content")
+    return report_files, blobs

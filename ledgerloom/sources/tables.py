@@ -24,14 +24,24 @@ TABLES = (
 
 @dataclass
 class ReportStore:
-    """Lazy handles on the tables of one store folder."""
+    """Lazy handles on the tables of one store folder.
+
+    ``frames`` can supply any table as a DataFrame instead, e.g. a listing and
+    workbook bytes read straight from a folder of workbooks
+    (``sources.listing.read_report_folder``).
+    """
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
+    frames: dict = field(default_factory=dict)
     _cache: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
         if name not in self._cache:
+            if self.folder is None:
+                raise KeyError(f"no table {name!r} in this store")
             self._cache[name] = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
         return self._cache[name]
 

@@ -100,3 +100,68 @@ def test_audit_laws(spark, data_dir, store):
     assert sum(1 for r in audit if r.status == "loaded") + sum(1 for r in audit if r.status == "rejected") == discovered
     assert sum(r.n_rows for r in audit) == ld.fact.count()
     assert ld.fact.where(F.greatest(*[F.col(c).isNull() for c in ld.fact.columns])).count() == 0
+
+
+def test_load_from_a_folder_of_workbooks(spark, scratch):
+    """Real files on disk: listing and bytes come from one binary-file scan."""
+    from ledgerloom.sources.listing import read_report_folder
+
+    from .xlsx_writer import workbook_bytes
+
+    dims = StoreBuilder().write(scratch / "dims")
+    base = scratch / "reports"
+    layout = {
+        "2016/2016 Jul Disbursement.xlsx": [("Income", GOOD)],
+        "2016/revised/2016 Jul Disbursement (1).xlsx": [("Summary", [["x"]]), (" income", GOOD)],
+        "2015/2015 May Disbursement.xlsx": [("Sheet1", GOOD)],
+        "2016/~$2016 Aug Disbursement.xlsx": [("Income", GOOD)],
+        "2016/2016 Aug.xlsx": [("Income", GOOD)],
+    }
+    for rel, tabs in layout.items():
+        target = base / rel
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(workbook_bytes(tabs))
+    (base / "2016" / "2016 Sep Disbursement.xlsx").write_bytes(b"not a workbook")  # made-up corrupt file
+    report_files, blobs = read_report_folder(spark, str(base), years=range(2012, 2027))
+    st = ReportStore(spark, str(dims), frames={"report_files": report_files, "workbook_blobs": blobs})
+    ld = load(st)
+    audit = {r.path.split("/reports/")[1]: (r.status, r.reason, r.n_rows) for r in ld.audit.collect()}
+    assert audit == {
+        "2016/2016 Jul Disbursement.xlsx": ("loaded", None, 2),
+        "2016/revised/2016 Jul Disbursement (1).xlsx": ("loaded", None, 2),
+        "2015/2015 May Disbursement.xlsx": ("rejected", "no_sheet", 0),
+        "2016/2016 Aug.xlsx": ("rejected", "no_month", 0),
+        "2016/2016 Sep Disbursement.xlsx": ("rejected", "error", 0),
+    }
+    rows = ld.fact.collect()
+    assert sorted((r.state, r.total_gross_amount, r.year, r.month_number) for r in rows) == [
+        ("Arvena", 3000, 2016, 7), ("Arvena", 3000, 2016, 7), ("Coral Bay", 210, 2016, 7), ("Coral Bay", 210, 2016, 7)
+    ]
+
+
+def test_layout_changes_do_not_change_rows(spark, scratch):
+    """Shuffled named columns, blank rows and total rows leave the fact as is."""
+    import random
+
+    rng = random.Random(11)
+    header, *body = [r for r in GOOD if r and r[0] is not None and r[0] != "TOTAL"]
+    variants = []
+    for i in range(3):
+        order = list(range(len(header)))
+        rng.shuffle(order)
+        rows = [[header[j] for j in order]]
+        for r in body:
+            rows.append([r[j] if j < len(r) else None for j in order])
+            rows.append([None] * len(order))
+        rows.insert(rng.randrange(1, len(rows)), ["Grand Total"] + ["9"] * (len(order) - 1))
+        variants.append(rows)
+    b = StoreBuilder()
+    b.add_file("2016 Jul Disbursement.xlsx", 2016, [("Income", [header] + body)])
+    for i, rows in enumerate(variants):
+        b.add_file("2016 Jul Disbursement.xlsx", 2016, [("Income", rows)], sub=f"v{i}", as_blob=bool(i % 2))
+    folder = b.write(scratch / "layouts")
+    fact = jobs.load_allocations(spark, str(folder)).drop("source_file").collect()
+    per_file = len(body)
+    assert len(fact) == per_file * (1 + len(variants))
+    distinct = {tuple(r) for r in fact}
+    assert len(distinct) == per_file
