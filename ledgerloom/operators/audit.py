@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_end, seconds_after_day, whole_days_after_day
+from .dims import per_file
+from .keys import rejected_keys
 
 
 def rejected_files(audit: DataFrame, tabs: DataFrame) -> DataFrame:
@@ -110,10 +112,9 @@ def header_drift_report(tabs: DataFrame, headers: DataFrame, resolved: DataFrame
 
 
 def quarantine_rejected_rows(keyed: DataFrame, audit: DataFrame, beneficiaries: DataFrame) -> DataFrame:
-    loaded = audit.where(F.col("status") == "loaded").select("file_id")
-    rows = keyed.join(loaded, "file_id", "left_semi")
-    dim = F.broadcast(beneficiaries.select("state_key"))
-    bad = rows.join(dim, F.col("key") == F.col("state_key"), "left_anti")
+    """Data rows of loaded files whose key is not a listed beneficiary."""
+    loaded = per_file(audit.where(F.col("status") == "loaded").select("file_id"))
+    bad = rejected_keys(keyed.join(loaded, "file_id", "left_semi"), beneficiaries)
     return bad.select("file_id", "row_idx", F.col("state").alias("raw_state"), "key", "cells")
 
 

@@ -340,5 +340,6 @@ def sort_output(fact: DataFrame) -> DataFrame:
         "_pid", "_first", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset")
     )
     pos = F.coalesce(F.col("_offset"), F.lit(0)) + (F.col("_mid") - F.col("_first")) + 1
+    # One row per partition of the sorted table.
     out = indexed.join(F.broadcast(offsets), "_pid")
     return out.select(pos.cast("bigint").alias("position"), "state", "disbursement_date", "source_file", GROSS)

@@ -79,7 +79,10 @@ def file_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 # ---- workbooks and sheets --------------------------------------------------
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded rows of every raw workbook; undecodable ones are written to a
+    report table (``undecodable`` under the run folder) by file id."""
     decoded = workbooks.staged_decode(_store(spark, folder).workbook_blobs)
+    sinks.write_table(workbooks.undecodable_workbooks(decoded), f"{sinks.work_dir(spark)}/undecodable")
     return workbooks.scan_workbooks(decoded)
 
 
@@ -292,8 +295,14 @@ def revision_differences(spark: SparkSession, folder: str) -> DataFrame:
     return aud.revision_differences(_load(spark, folder).fact_with_file)
 
 
-def watermarked_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return watermark.watermarked_monthly_totals(_load(spark, folder).fact_with_file)
+def watermarked_monthly_totals(spark: SparkSession, folder: str, delay_days: int = 90) -> DataFrame:
+    """Monthly totals without late workbooks; the late ones are written to a
+    report table (``late_files`` under the run folder)."""
+    fw = _load(spark, folder).fact_with_file
+    files = fw.select("file_id", "modified_at", "disbursement_date").distinct()
+    late = watermark.late_by_watermark(files, delay_days).where(F.col("late")).drop("late")
+    sinks.write_table(late, f"{sinks.work_dir(spark)}/late_files")
+    return watermark.watermarked_monthly_totals(fw, delay_days)
 
 
 # ---- streaming -------------------------------------------------------------
