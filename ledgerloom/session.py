@@ -10,7 +10,9 @@ adaptive planner's choices fit large inputs:
   memory with room for the wide ``cells`` arrays;
 * at most 256 workbooks (and 64 MB) per Arrow batch handed to the decoder,
   so one Python worker never holds more than a bounded slice of raw bytes;
-* UTC session time, so timestamp arithmetic does not depend on the host.
+* UTC session time, so timestamp arithmetic does not depend on the host;
+* Spark removes the checkpoint files of staged tables once nothing refers
+  to them, so repeated runs do not fill the shared checkpoint storage.
 
 Size ``spark.sql.shuffle.partitions`` as (largest shuffle in bytes) / 256 MB;
 adaptive coalescing trims it down for smaller runs.
@@ -29,6 +31,7 @@ CLUSTER_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
