@@ -23,7 +23,7 @@ from ..streaming import loads as stream
 from ..streaming import watermark
 from . import sinks
 from .load import FACT_COLUMNS, AllocationLoad, load
-from ..storage import stage
+from ..storage import stage, work_dir
 
 
 def _store(spark: SparkSession, folder: str) -> ReportStore:
@@ -82,7 +82,7 @@ def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded rows of every raw workbook; undecodable ones are written to a
     report table (``undecodable`` under the run folder) by file id."""
     decoded = workbooks.staged_decode(_store(spark, folder).workbook_blobs)
-    sinks.write_table(workbooks.undecodable_workbooks(decoded), f"{sinks.work_dir(spark)}/undecodable")
+    sinks.write_table(workbooks.undecodable_workbooks(decoded), f"{work_dir(spark)}/undecodable")
     return workbooks.scan_workbooks(decoded)
 
 
@@ -176,7 +176,7 @@ def approx_distinct_state_texts(spark: SparkSession, folder: str, exact_below: i
 def load_allocations(spark: SparkSession, folder: str) -> DataFrame:
     """The whole load: write the fact table (unless empty) and the audit."""
     ld = _load(spark, folder)
-    out = sinks.work_dir(spark)
+    out = work_dir(spark)
     sinks.write_table(ld.audit, f"{out}/audit")
     action, _ = sinks.guarded_replace(ld.fact, f"{out}/fact")
     if action == "skipped":
@@ -185,7 +185,7 @@ def load_allocations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    out = sinks.work_dir(spark)
+    out = work_dir(spark)
     sinks.write_table(_load(spark, folder).audit, f"{out}/audit")
     return spark.read.parquet(f"{out}/audit")
 
@@ -217,7 +217,7 @@ def latest_revision_per_month(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     ld = _load(spark, folder)
     rows = aud.quarantine_rejected_rows(ld.keyed, ld.audit, ld.store.beneficiaries)
-    out = sinks.work_dir(spark)
+    out = work_dir(spark)
     sinks.write_table(rows, f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
@@ -228,7 +228,7 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
-    out = sinks.work_dir(spark)
+    out = work_dir(spark)
     res = sinks.write_with_fallback(_load(spark, folder).fact, f"{out}/primary", f"{out}/fallback")
     return spark.createDataFrame([(res.target, res.rows_written)], "target string, rows_written bigint")
 
@@ -236,7 +236,7 @@ def write_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
 def empty_load_guard(spark: SparkSession, folder: str, years=listing.DEFAULT_YEARS) -> DataFrame:
     """Replace the fact table only when the load yields rows; a missing store
     or a year list that discovers nothing is reported as skipped."""
-    out = sinks.work_dir(spark)
+    out = work_dir(spark)
     if not _exists(spark, f"{folder.rstrip('/')}/report_files.parquet"):
         action, n = "skipped", 0
     else:
@@ -250,7 +250,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_load_to_history(spark: SparkSession, folder: str) -> DataFrame:
-    out = sinks.work_dir(spark)
+    out = work_dir(spark)
     ld = _load(spark, folder)
     sinks.append_rows(ld.store.allocation_history, ld.fact, f"{out}/history")
     return spark.read.parquet(f"{out}/history").select(*FACT_COLUMNS)
@@ -258,7 +258,7 @@ def append_load_to_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_into_history(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the load into a copy of the history table, rewritten in place."""
-    out = sinks.work_dir(spark)
+    out = work_dir(spark)
     ld = _load(spark, folder)
     target = f"{out}/history"
     sinks.write_table(ld.store.allocation_history.select(*FACT_COLUMNS), target)
@@ -268,7 +268,7 @@ def merge_into_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_deductions(spark: SparkSession, folder: str) -> DataFrame:
-    out = sinks.work_dir(spark)
+    out = work_dir(spark)
     sinks.write_table(_load(spark, folder).deductions, f"{out}/deductions")
     return spark.read.parquet(f"{out}/deductions")
 
@@ -301,7 +301,7 @@ def watermarked_monthly_totals(spark: SparkSession, folder: str, delay_days: int
     fw = _load(spark, folder).fact_with_file
     files = fw.select("file_id", "modified_at", "disbursement_date").distinct()
     late = watermark.late_by_watermark(files, delay_days).where(F.col("late")).drop("late")
-    sinks.write_table(late, f"{sinks.work_dir(spark)}/late_files")
+    sinks.write_table(late, f"{work_dir(spark)}/late_files")
     return watermark.watermarked_monthly_totals(fw, delay_days)
 
 
@@ -312,20 +312,20 @@ def _listing_path(folder: str) -> str:
 
 
 def stream_load_allocations(spark: SparkSession, folder: str) -> DataFrame:
-    out = sinks.work_dir(spark)
+    out = work_dir(spark)
     stream.stream_load(_store(spark, folder), _listing_path(folder), out)
     return stream.read_fact(spark, f"{out}/fact")
 
 
 def stream_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
-    out = sinks.work_dir(spark)
+    out = work_dir(spark)
     stream.stream_load(_store(spark, folder), _listing_path(folder), out)
     stream.stream_totals(spark, out)
     return spark.read.parquet(f"{out}/totals")
 
 
 def incremental_monthly_load(spark: SparkSession, folder: str) -> DataFrame:
-    out = sinks.work_dir(spark)
+    out = work_dir(spark)
     stream.incremental_load(_store(spark, folder), _listing_path(folder), f"{out}/target", out)
     return stream.read_fact(spark, f"{out}/target")
 

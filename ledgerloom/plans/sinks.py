@@ -1,20 +1,19 @@
 """Writing the fact table: replace, append, fall back, guard, merge.
 
-Targets are paths of Parquet (or any Spark format) tables. A replacement is
-never written straight from a plan that reads the target: the new rows are
-first staged in checkpoint storage, counted, and only then written, so an
-empty or failed load leaves the existing table untouched.
+Targets are paths of Parquet (or any Spark format) tables. A replacement
+checks first that the new rows are not empty, so an empty load leaves the
+existing table untouched; a rewrite whose new rows are computed from the
+target itself (a merge into history) stages them in checkpoint storage
+before the target is overwritten.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..storage import work_dir  # re-exported for callers of the sinks
-
 
 def write_table(df: DataFrame, target: str, mode: str = "overwrite", fmt: str = "parquet", partition_by=None) -> None:
     w = df.write.format(fmt).mode(mode)

@@ -12,8 +12,6 @@ from ledgerloom.plans.load import FACT_COLUMNS, load
 from ledgerloom.sources.tables import ReportStore
 from ledgerloom.streaming import loads as stream
 
-from .test_load import GOOD, odd_store
-from .store_builder import StoreBuilder
 
 
 def _rows(df):
