@@ -8,7 +8,7 @@ rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import is_empty_cell, strip_ws
@@ -82,17 +82,24 @@ def drop_empty_columns(sheet: DataFrame) -> DataFrame:
     alone does not keep it. Names are trimmed, empty ones become
     ``Unnamed: <pos>``, and a name equal to an earlier one (surviving or
     not) gets ``.1``, ``.2``, ... in position order.
+
+    One aggregate collects each file's surviving positions (combining
+    map-side; a sheet has a bounded number of columns); the naming then runs
+    per file with array functions on the header row, so no further shuffle
+    is needed.
     """
-    survivors = data_positions(sheet)
-    named = trim_headers(sheet).select("file_id", "pos", F.col("trimmed").alias("name"))
-    all_pos = named.select("file_id", "pos").unionByName(survivors).distinct()
-    named_all = all_pos.join(named, ["file_id", "pos"], "left").select(
-        "file_id", "pos", F.coalesce("name", F.concat(F.lit("Unnamed: "), F.col("pos").cast("string"))).alias("name")
-    )
-    nth = F.row_number().over(Window.partitionBy("file_id", "name").orderBy("pos")) - 1
-    deduped = named_all.withColumn("nth", nth).select(
-        "file_id",
-        "pos",
-        F.when(F.col("nth") == 0, F.col("name")).otherwise(F.concat_ws(".", "name", F.col("nth").cast("string"))).alias("header"),
+    kept = data_positions(sheet).groupBy("file_id").agg(F.array_sort(F.collect_list("pos")).alias("_keep"))
+    header = sheet.where(F.col("row_idx") == 0).select("file_id", F.col("cells").alias("_hdr"))
+    files = kept.join(per_file(header), "file_id", "left")
+    width = F.greatest(F.coalesce(F.size("_hdr"), F.lit(0)), F.array_max("_keep") + 1)
+    positions = F.sequence(F.lit(0), width - 1)
+    names = F.transform(positions, lambda i: _header_cell(F.get(F.col("_hdr"), i), i))
+    files = files.select("file_id", "_keep", names.alias("_names"))
+    # The k-th earlier occurrence of a name gets suffix ".k".
+    earlier = lambda i: F.size(F.filter(F.slice("_names", 1, i), lambda x: x == F.get(F.col("_names"), i)))
+    deduped = F.transform(
+        "_names",
+        lambda name, i: F.when(earlier(i) == 0, name).otherwise(F.concat_ws(".", name, earlier(i).cast("string"))),
     )
-    return deduped.join(survivors, ["file_id", "pos"], "left_semi")
+    files = files.select("file_id", deduped.alias("_names"), F.explode("_keep").alias("pos"))
+    return files.select("file_id", "pos", F.get(F.col("_names"), F.col("pos")).alias("header"))

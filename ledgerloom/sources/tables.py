@@ -22,6 +22,14 @@ TABLES = (
 )
 
 
+# Content tables a store may lack: a folder of raw workbooks has no
+# pre-decoded rows, and a fully decoded store has no raw bytes.
+OPTIONAL_SCHEMAS = {
+    "sheet_rows": "file_id bigint, sheet_idx int, sheet_name string, row_idx int, cells array<string>",
+    "workbook_blobs": "file_id bigint, content binary",
+}
+
+
 @dataclass
 class ReportStore:
     """Lazy handles on the tables of one store folder.
@@ -40,11 +48,19 @@ class ReportStore:
         if name in self.frames:
             return self.frames[name]
         if name not in self._cache:
-            if self.folder is None:
+            path = f"{self.folder.rstrip('/')}/{name}.parquet" if self.folder else None
+            if name in OPTIONAL_SCHEMAS and (path is None or not self._exists(path)):
+                self._cache[name] = self.spark.createDataFrame([], OPTIONAL_SCHEMAS[name])
+            elif path is None:
                 raise KeyError(f"no table {name!r} in this store")
-            self._cache[name] = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+            else:
+                self._cache[name] = self.spark.read.parquet(path)
         return self._cache[name]
 
+    def _exists(self, path: str) -> bool:
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(jpath)
+
     @property
     def report_files(self) -> DataFrame:
         return self.table("report_files")

@@ -109,6 +109,9 @@ def test_load_from_a_folder_of_workbooks(spark, scratch):
     from .xlsx_writer import workbook_bytes
 
     dims = StoreBuilder().write(scratch / "dims")
+    # Reference tables only: the content tables come from the folder scan.
+    (dims / "sheet_rows.parquet").unlink()
+    (dims / "workbook_blobs.parquet").unlink()
     base = scratch / "reports"
     layout = {
         "2016/2016 Jul Disbursement.xlsx": [("Income", GOOD)],
