@@ -31,6 +31,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     and set of input files, so a dimension used by many steps is counted once.
     """
     key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if len(_checked) > 10_000:
+        _checked.clear()
     if key not in _checked:
         _checked[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _checked[key] else df

@@ -26,6 +26,9 @@ PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 # Upper bound on the inflated size of one workbook, to refuse zip bombs.
 MAX_INFLATED_BYTES = 256 * 1024 * 1024
 
+# Decoded rows per Arrow batch handed back to Spark, bounding output memory.
+OUTPUT_BATCH_ROWS = 8192
+
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 
@@ -99,24 +102,27 @@ def _cell_text(c, shared: list[str]) -> str | None:
     return v.text
 
 
-def _rows_of_sheet(xml: bytes, shared: list[str]):
-    root = ET.fromstring(xml)
-    data = root.find(_q("sheetData"))
-    if data is None:
-        return
+def _rows_of_sheet(stream, shared: list[str]):
+    """Rows of one worksheet part, parsed incrementally: each ``<row>`` is
+    handled when its end tag arrives and then cleared, so memory holds one
+    row at a time however large the sheet is."""
     next_row = 0
-    for row in data.findall(_q("row")):
-        r = row.get("r")
+    row_tag = _q("row")
+    for _, elem in ET.iterparse(stream, events=("end",)):
+        if elem.tag != row_tag:
+            continue
+        r = elem.get("r")
         row_idx = int(r) - 1 if r else next_row
         next_row = row_idx + 1
         values: dict[int, str | None] = {}
         next_col = 0
-        for c in row.findall(_q("c")):
+        for c in elem.findall(_q("c")):
             ref = c.get("r")
             m = _REF.match(ref) if ref else None
             col = column_index(m.group(1)) if m else next_col
             next_col = col + 1
             values[col] = _cell_text(c, shared)
+        elem.clear()
         present = [k for k, v in values.items() if v is not None and v != ""]
         width = max(present) + 1 if present else 0
         yield row_idx, [values.get(i) for i in range(width)]
@@ -139,7 +145,9 @@ def decode_workbook(content: bytes):
     for sheet_idx, (name, part) in enumerate(sheets):
         if part not in zf.namelist():
             continue
-        for row_idx, cells in _rows_of_sheet(zf.read(part), shared):
+        with zf.open(part) as stream:
+            rows = list(_rows_of_sheet(stream, shared))
+        for row_idx, cells in rows:
             out.append((sheet_idx, name, row_idx, cells))
     return out
 
@@ -148,7 +156,8 @@ def decode_batches(batches):
     """``mapInArrow`` body: ``(file_id, content)`` batches to decoded rows.
 
     A workbook that fails to decode yields a single row with ``error`` set
-    and no data rows, so one bad file never fails the task.
+    and no data rows, so one bad file never fails the task. Output is
+    flushed every ``OUTPUT_BATCH_ROWS`` rows.
     """
     import pyarrow as pa
 
@@ -162,21 +171,30 @@ def decode_batches(batches):
             ("error", pa.string()),
         ]
     )
+    cols = {name: [] for name in schema.names}
+
+    def add(values):
+        for name, value in zip(schema.names, values):
+            cols[name].append(value)
+
+    def flush():
+        out = pa.RecordBatch.from_pydict(cols, schema=schema)
+        for values in cols.values():
+            values.clear()
+        return out
+
     for batch in batches:
         ids = batch.column("file_id").to_pylist()
         blobs = batch.column("content").to_pylist()
-        cols = {name: [] for name in schema.names}
         for file_id, blob in zip(ids, blobs):
             try:
                 rows = decode_workbook(blob or b"")
             except Exception as exc:  # any unreadable workbook is reported, not raised
-                rows = None
-                err = f"{type(exc).__name__}: {exc}"[:500]
-            if rows is None:
-                for name, value in zip(schema.names, (file_id, None, None, None, None, err)):
-                    cols[name].append(value)
+                add((file_id, None, None, None, None, f"{type(exc).__name__}: {exc}"[:500]))
                 continue
             for sheet_idx, sheet_name, row_idx, cells in rows:
-                for name, value in zip(schema.names, (file_id, sheet_idx, sheet_name, row_idx, cells, None)):
-                    cols[name].append(value)
-        yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                add((file_id, sheet_idx, sheet_name, row_idx, cells, None))
+                if len(cols["file_id"]) >= OUTPUT_BATCH_ROWS:
+                    yield flush()
+    if cols["file_id"]:
+        yield flush()

@@ -78,3 +78,22 @@ def test_writer_round_trip_through_spark(spark):
     bad = workbooks.undecodable_workbooks(decoded).collect()
     assert [r.file_id for r in bad] == [3]
     assert not any(k[0] == 3 for k in rows)
+
+
+def test_decoder_output_is_chunked(monkeypatch):
+    import pyarrow as pa
+
+    from ledgerloom.sources import xlsx
+
+    monkeypatch.setattr(xlsx, "OUTPUT_BATCH_ROWS", 3)
+    rows = [["h1", "h2"]] + [[f"r{i}", str(i)] for i in range(6)]
+    batch = pa.RecordBatch.from_pydict(
+        # The second blob is made-up corrupt bytes for the test.
+        {"file_id": [7, 8], "content": [workbook_bytes([("Income", rows)]), b"junk"]},
+        schema=pa.schema([("file_id", pa.int64()), ("content", pa.binary())]),
+    )
+    out = list(xlsx.decode_batches(iter([batch])))
+    assert [b.num_rows for b in out] == [3, 3, 2]
+    table = pa.Table.from_batches(out).to_pylist()
+    assert [r["row_idx"] for r in table if r["file_id"] == 7] == list(range(7))
+    assert [r["error"] is not None for r in table if r["file_id"] == 8] == [True]
