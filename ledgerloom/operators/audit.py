@@ -144,3 +144,12 @@ def revision_differences(fact_with_file: DataFrame) -> DataFrame:
     )
     out = out.withColumn("diff", F.col("last_total") - F.col("first_total"))
     return out.where(F.col("diff") != 0)
+
+
+def header_alias_suggestions(headers: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Surviving income headers that map to no column, with how many workbooks
+    carry each and the smallest such file id: candidates for the alias table."""
+    unmapped = headers.join(resolved.select("file_id", "pos"), ["file_id", "pos"], "left_anti")
+    return unmapped.groupBy("header").agg(
+        F.count_distinct("file_id").alias("n_files"), F.min("file_id").alias("first_file_id")
+    )

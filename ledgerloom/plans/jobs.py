@@ -147,6 +147,11 @@ def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return aud.header_drift_report(ld.tabs, ld.headers, ld.resolved, ld.store.header_aliases)
 
 
+def header_alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    ld = _sheet_load(spark, folder)
+    return aud.header_alias_suggestions(ld.headers, ld.resolved)
+
+
 def approx_distinct_state_texts(spark: SparkSession, folder: str, exact_below: int = 1000) -> DataFrame:
     """Distinct raw state spellings and keys per year folder.
 
