@@ -8,7 +8,7 @@ parallel before its partial sums meet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import clean_numeric
@@ -67,3 +67,22 @@ def deduction_share(net: DataFrame) -> DataFrame:
     )
     share = F.when(F.col("gross") != 0, F.col("deductions").cast("double") / F.col("gross").cast("double"))
     return g.select("state", "year", "gross", "deductions", share.alias("share"))
+
+
+def deduction_item_outliers(deductions: DataFrame, k: float = 5.0) -> DataFrame:
+    """Months where a beneficiary's deduction item lies far from its usual
+    level: more than ``k`` median absolute deviations from the median month.
+
+    Amounts are first summed per (state, item, month), so each (state, item)
+    group holds at most one value per month and its exact medians stay small
+    even for a beneficiary with long loan schedules. The medians are window
+    aggregates over (state, item), which also keeps a null item as a group of
+    its own.
+    """
+    monthly = deductions.groupBy("state", "item", "disbursement_date").agg(F.sum("amount").cast("bigint").alias("month_amount"))
+    group = Window.partitionBy("state", "item")
+    med = monthly.withColumn("med", F.percentile(F.col("month_amount").cast("double"), 0.5).over(group))
+    dev = med.withColumn("dev", F.abs(F.col("month_amount") - F.col("med")))
+    out = dev.withColumn("mad", F.percentile("dev", 0.5).over(group))
+    out = out.where((F.col("mad") > 0) & (F.col("dev") > k * F.col("mad")))
+    return out.select("state", "item", "disbursement_date", "month_amount", "med", "mad", (F.col("dev") / F.col("mad")).alias("score"))

@@ -287,6 +287,10 @@ def deduction_totals_by_item(spark: SparkSession, folder: str) -> DataFrame:
     return ded.deduction_totals_by_item(_load(spark, folder).deductions)
 
 
+def deduction_item_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return ded.deduction_item_outliers(_load(spark, folder).deductions)
+
+
 def deduction_share(spark: SparkSession, folder: str) -> DataFrame:
     ld = _load(spark, folder)
     return ded.deduction_share(ded.net_allocation(ld.fact, ld.deductions))

@@ -248,8 +248,12 @@ class AllocationLoad:
 
     @cached_property
     def deduction_rows(self) -> DataFrame:
-        """Deduction-tab rows of loaded files, one per row index."""
-        loaded = self.audit.where(F.col("status") == "loaded").select("file_id")
+        """Deduction-tab rows of loaded files, one per row index.
+
+        A file is loaded exactly when it contributes typed rows, so the loaded
+        set is read off the staged typed rows instead of the whole audit.
+        """
+        loaded = per_file(self.typed.select("file_id").distinct())
         tabs = self.tabs.join(loaded, "file_id", "left_semi")
         return sheets.sheet_rows_of(self.content, tabs, "deduction_idx")
 

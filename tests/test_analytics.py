@@ -130,3 +130,34 @@ def test_revisions_and_latest(spark, data_dir, loaded):
                 exp[k] = (first, last, last - first)
     got = {(r.state, r.disbursement_date): (r.first_total, r.last_total, r.diff) for r in jobs.revision_differences(spark, str(data_dir / "sf0.01")).collect()}
     assert got == exp
+
+
+def test_deduction_item_outliers_brute_force(spark, data_dir):
+    import statistics
+
+    from ledgerloom.operators.deductions import deduction_item_outliers
+
+    ded = load(ReportStore(spark, str(data_dir / "sf0.01"))).deductions.checkpoint()
+    # A made-up item-less schedule, so null items are a group of their own.
+    import datetime as dt
+
+    extra = [("Yeltsa", None, v, 2020, m, dt.date(2020, m, 1), "x.xlsx") for m, v in zip(range(1, 8), [5, 6, 7, 5, 6, 90, 7])]
+    ded = ded.unionByName(spark.createDataFrame(extra, ded.schema))
+    monthly = defaultdict(int)
+    for r in ded.collect():
+        monthly[(r.state, r.item, r.disbursement_date)] += r.amount
+    groups = defaultdict(dict)
+    for (s, i, d), v in monthly.items():
+        groups[(s, i)][d] = v
+    expected = {}
+    for (s, i), by_month in groups.items():
+        med = statistics.median(by_month.values())
+        mad = statistics.median(abs(v - med) for v in by_month.values())
+        for d, v in by_month.items():
+            if mad > 0 and abs(v - med) > 5 * mad:
+                expected[(s, i, d)] = (v, abs(v - med) / mad)
+    got = {(r.state, r.item, r.disbursement_date): (r.month_amount, r.score) for r in deduction_item_outliers(ded).collect()}
+    assert got.keys() == expected.keys()
+    assert ("Yeltsa", None, dt.date(2020, 6, 1)) in got
+    for key, (v, score) in expected.items():
+        assert got[key][0] == v and math.isclose(got[key][1], score, rel_tol=1e-9)
