@@ -9,8 +9,8 @@ but avoids comparing every pair of a month:
    cost nothing quadratic.
 2. Prefix filtering: under any fixed order of elements, two sets with
    Jaccard >= t must share one of the first ``|s| - ceil(t |s|) + 1``
-   elements of each set. Only pairs sharing such a prefix element become
-   candidates.
+   elements of each set. Elements are ordered rarest first within the
+   month, and only pairs sharing such a prefix element become candidates.
 3. Candidates are verified by counting their common elements with joins.
 4. Components are found by iterative min-label propagation; each round is
    checkpointed so lineage stays short, and rounds stop when no label moves.
@@ -40,8 +40,13 @@ def _signatures(elems: DataFrame) -> DataFrame:
 
 def jaccard_links(elems: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``(a, b)`` with a < b whose sets reach the Jaccard threshold."""
-    order = Window.partitionBy("file_id").orderBy(F.xxhash64("elem"), "elem.s", "elem.t")
-    with_rank = elems.join(sizes.select("file_id", "size"), "file_id").withColumn("_r", F.row_number().over(order))
+    # Rarest elements first: two similar sets must share a prefix element
+    # under any fixed order, and putting rare elements first keeps common
+    # ones (a total repeated across many revisions) out of the prefixes.
+    freq = elems.groupBy("disbursement_date", "elem").agg(F.count("*").alias("_freq"))
+    order = Window.partitionBy("file_id").orderBy("_freq", F.xxhash64("elem"), "elem.s", "elem.t")
+    ranked = elems.join(freq, ["disbursement_date", "elem"]).join(sizes.select("file_id", "size"), "file_id")
+    with_rank = ranked.withColumn("_r", F.row_number().over(order))
     prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
     prefix = with_rank.where(F.col("_r") <= prefix_len).select("file_id", "disbursement_date", "elem")
     p1 = prefix.select(F.col("file_id").alias("a"), "disbursement_date", "elem")
