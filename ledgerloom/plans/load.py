@@ -85,9 +85,13 @@ class AllocationLoad:
     # ---- content -----------------------------------------------------
     @cached_property
     def scope_ids(self) -> DataFrame:
-        """File ids whose content this load reads (staged, one row per file)."""
+        """File ids whose content this load reads (one row per file).
+
+        Derived from the listing alone and cheap to recompute, so it is not
+        staged; its size check is then remembered across runs of the session.
+        """
         files = self.loadable if self.scope == "loadable" else self.discovered
-        return stage(files.select("file_id"))
+        return files.select("file_id")
 
     def _in_scope(self, df: DataFrame) -> DataFrame:
         if self.scope == "all":
@@ -169,11 +173,12 @@ class AllocationLoad:
     # ---- outputs -----------------------------------------------------
     @cached_property
     def calendar(self) -> DataFrame:
-        """Per loadable file: its arrival time and the calendar columns (staged)."""
-        return stage(
-            self.loadable.select(
-                "file_id", "modified_at", "year", "month_number", "month_name", "disbursement_date", "president", "source_file"
-            )
+        """Per loadable file: its arrival time and the calendar columns.
+
+        Derived from the listing alone, like ``scope_ids``, so it is not staged.
+        """
+        return self.loadable.select(
+            "file_id", "modified_at", "year", "month_number", "month_name", "disbursement_date", "president", "source_file"
         )
 
     @cached_property
