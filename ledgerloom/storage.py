@@ -33,3 +33,14 @@ def stage(df: DataFrame) -> DataFrame:
 def work_dir(spark: SparkSession) -> str:
     """A fresh folder for one run's output tables under the checkpoint storage."""
     return f"{checkpoint_root(spark).rstrip('/')}/ledgerloom-{uuid.uuid4().hex[:12]}"
+
+
+def stage_table(df: DataFrame, codec: str = "zstd") -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint storage and read back.
+
+    Later reads prune columns, skip row groups and know the table's size, so
+    the planner broadcasts it only when its files are small.
+    """
+    path = f"{work_dir(df.sparkSession)}/table"
+    df.write.option("compression", codec).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
