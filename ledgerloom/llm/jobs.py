@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import quality, ring
+from ledgerloom.llm import packing, quality, ring, token_files, word_table
 from ledgerloom.llm.digest_index import DigestIndex
+from ledgerloom.llm.tokens import token_counts
 from ledgerloom.storage import work_dir
 
+SEQUENCE_LENGTHS = [1024, 2048, 4096, 8192]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def word_vocabulary(folder: str | None = None) -> str:
+    """The word-level BPE vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def new_digest_index(spark: SparkSession, key_type: str = "bigint") -> DigestIndex:
     """An empty digest index of this run's own, with a bucket per shuffle partition."""
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -36,3 +45,27 @@ def ring_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents dealt over eight shards whose row counts differ by one at most."""
     placed = ring.assign(_table(spark, folder, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    encoded = word_table.encode(_table(spark, folder, "documents"), word_vocabulary())
+    return word_table.decode(encoded, word_vocabulary()).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as packed token files, then read from them where each document lies."""
+    path = f"{work_dir(spark)}/tokens"
+    token_files.write(_table(spark, folder, "documents"), path, word_vocabulary(), end_id=1)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document, with its end token, in training sequences of four permitted lengths."""
+    counts = token_counts(_table(spark, folder, "documents"), word_vocabulary())
+    return packing.pack(counts.withColumn("n_tokens", F.col("n_tokens") + 1), SEQUENCE_LENGTHS)
