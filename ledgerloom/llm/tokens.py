@@ -2,15 +2,16 @@
 
 The vocabularies meant here normalise and split so that no token crosses
 ASCII white space. A batch of texts is therefore split into words, every
-distinct word of the batch goes through the library once, and the ids of the
-texts are gathered from those of their words with array operations.
+distinct word goes through the library once, and the ids of the texts are
+gathered from those of their words with array operations. Workers remember a
+bounded number of words between batches.
 """
 
 from __future__ import annotations
 
 import functools
-import itertools
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from ledgerloom.llm.text import whole_text
 
 WORDS_AT_ONCE = 20_000
 SLICE_WORDS = 500_000
+KNOWN_WORDS = 1_000_000  # a worker forgets its words beyond so many
 
 
 @functools.cache
@@ -37,14 +39,24 @@ def tokenizer(path: str):
     return found
 
 
+@functools.cache
+def _known_words(path: str) -> dict[str, bytes]:
+    """What this worker process has already encoded, as little-endian 32-bit ids."""
+    return {}
+
+
 def word_ids(path: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words in a row, and how many each word has."""
-    ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for at in range(0, len(words), WORDS_AT_ONCE):
-        found = [x.ids for x in tokenizer(path).encode_batch_fast(words[at : at + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)]
-        counts.append(np.fromiter(map(len, found), np.int64, len(found)))
-        ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32, counts[-1].sum()))
-    return np.concatenate(ids), np.concatenate(counts)
+    known, texts = _known_words(path), words.to_pylist()
+    new = [w for w in texts if w not in known]
+    for at in range(0, len(new), WORDS_AT_ONCE):
+        part = new[at : at + WORDS_AT_ONCE]
+        for word, found in zip(part, tokenizer(path).encode_batch_fast(part, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+    data = [known[w] for w in texts]
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    return np.frombuffer(b"".join(data), np.uint32), np.fromiter(map(len, data), np.int64, len(data)) // 4
 
 
 def gather(ids: np.ndarray, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
