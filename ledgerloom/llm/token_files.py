@@ -39,14 +39,15 @@ def pack(values: np.ndarray) -> np.ndarray:
     n = len(values)
     if not n:
         return np.empty(0, np.uint64)
+    at = np.arange(n)
     selector = np.zeros(n, np.uint8)
     for k, (count, width) in reversed([*enumerate(PACKINGS, 1)]):
         wide = np.flatnonzero(values >> np.uint64(width))
         # Runs of narrow values; past the end all fits.
-        ends = np.concatenate([wide, [n + 60]])
-        starts = np.concatenate([[0], wide + 1])
-        for start, end in zip(starts[ends - starts >= count], ends[ends - starts >= count]):
-            selector[start : end - count + 1] = k
+        starts, ends = np.concatenate([[0], wide + 1]), np.concatenate([wide, [n + 60]])
+        if (ends - starts).max() >= count:
+            room = np.repeat(ends, np.diff(np.concatenate([starts, [n]]))) - at
+            selector[room >= count] = k
     steps = np.array([1, *(count for count, _ in PACKINGS)])[selector].tolist()
     starts, i = [], 0
     while i < n:
