@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import packing, quality, ring, token_files, word_table
 from ledgerloom.llm.digest_index import DigestIndex
+from ledgerloom.llm.ngram_join import near_duplicates
 from ledgerloom.llm.tokens import token_counts
 from ledgerloom.storage import work_dir
 
@@ -69,3 +70,8 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document, with its end token, in training sequences of four permitted lengths."""
     counts = token_counts(_table(spark, folder, "documents"), word_vocabulary())
     return packing.pack(counts.withColumn("n_tokens", F.col("n_tokens") + 1), SEQUENCE_LENGTHS)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document: nine tenths of their three-word shingles in common."""
+    return near_duplicates(_table(spark, folder, "documents"), size=3, percent=90)
