@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import packing, quality, ring, token_files, word_table
+from ledgerloom.llm import packing, quality, ring, token_files, warc, word_table
 from ledgerloom.llm.digest_index import DigestIndex
 from ledgerloom.llm.ngram_join import near_duplicates
 from ledgerloom.llm.tokens import token_counts
@@ -75,3 +75,16 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document: nine tenths of their three-word shingles in common."""
     return near_duplicates(_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, then list the records found in them."""
+    path = f"{work_dir(spark)}/archives"
+    warc.write(_table(spark, folder, "pages"), path)
+    return warc.read(spark, path).select(
+        F.col("page").cast("bigint").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.col("kind").alias("record_type"),
+        F.col("refers").cast("bigint").alias("refers_to"),
+    )
