@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import packing, quality, ring, token_files, warc, word_table
+from ledgerloom.llm import packing, pii, quality, ring, token_files, warc, word_table
 from ledgerloom.llm.digest_index import DigestIndex
 from ledgerloom.llm.ngram_join import near_duplicates
 from ledgerloom.llm.tokens import token_counts
@@ -88,3 +88,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("kind").alias("record_type"),
         F.col("refers").cast("bigint").alias("refers_to"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the texts of all documents hold personal data."""
+    return pii.find(_table(spark, folder, "documents"))
