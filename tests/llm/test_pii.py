@@ -72,7 +72,7 @@ def test_trees_add_what_looks_like_confirmed_data(spark):
     rng = random.Random(1)
     phone = lambda n: "+" + "".join(rng.choice("123456789") for _ in range(n))
     texts = [f"please call my phone {phone(11)} today" for _ in range(400)] + [f"sum of parts {phone(20)} in total" for _ in range(400)]
-    texts += ["please call my phone 555-010-9999 today"]
+    texts += ["please call my phone 555.010.9999 today"]
     found = {r.doc_id: r for r in pii.find(documents(spark, texts)).collect()}
     assert found[800].spans == "number:21:33"
     assert not any(found[i].spans for i in range(400, 800))
