@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import packing, pii, quality, ring, token_files, warc, word_table
 from ledgerloom.llm.digest_index import DigestIndex
 from ledgerloom.llm.ngram_join import near_duplicates
+from ledgerloom.llm.repeats import without_repeats
 from ledgerloom.llm.tokens import token_counts
 from ledgerloom.storage import work_dir
 
@@ -93,3 +94,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where the texts of all documents hold personal data."""
     return pii.find(_table(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the 100-byte strings that occur earlier in the corpus."""
+    kept = without_repeats(_table(spark, folder, "documents"), length=100)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
