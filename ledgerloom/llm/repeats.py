@@ -23,8 +23,8 @@ from ledgerloom.llm.suffixes import suffix_order
 from ledgerloom.llm.text import whole_text
 from ledgerloom.storage import stage_table
 
-SLICE_BYTES = 1 << 20
-SHARD_BYTES = 1 << 23
+SLICE_BYTES = 1 << 19
+SHARD_BYTES = 1 << 22
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse for 64-bit products
 
 
