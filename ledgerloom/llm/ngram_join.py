@@ -59,19 +59,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     is the smallest key reachable by links, the row's own included. Null,
     empty and blank texts have no shingles and link with nothing. Repeated
     rows count as copies; null keys are ignored where a group has others.
+    ``docs`` is read several times and must give the same rows in the same
+    order each time, as stored tables do.
     """
     key_type = dict(docs.dtypes)[key]
-    rows = docs.select(F.col(key).alias("row_id"), whole_text(F.col(text)).alias("body"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("row_id"), whole_text(F.col(text)).alias("body"))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column(1), size)
-            signed = pa.array([signatures(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))
-            columns = [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(_name, sets), pa.binary()), signed]
-            yield pa.RecordBatch.from_arrays(columns, names=["row_id", "n_shingles", "set_name", "signatures"])
+            sets = shingle_sets(batch.column(2), size)
+            columns = [*batch.columns[:2], pa.array(map(len, sets), pa.int64()), pa.array(map(_name, sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "row_id", "n_shingles", "set_name"])
 
-    texts = rows.mapInArrow(described, f"row_id {key_type}, n_shingles bigint, set_name binary, signatures array<bigint>")
-    texts = stage_table(texts.withColumn("row", F.monotonically_increasing_id()))
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [signatures(s, percent).view(np.int64) for s in shingle_sets(batch.column(1), size)]
+            row = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found])))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), row], names=["signature", "row"])
+
+    texts = stage_table(rows.mapInArrow(described, f"row bigint, row_id {key_type}, n_shingles bigint, set_name binary"))
     sets = texts.filter("n_shingles > 0").groupBy("set_name").agg(F.min("row").alias("set_id"), F.min("row_id").alias("holder"), F.first("n_shingles").alias("n"))
     sets = stage_table(sets)
 
@@ -85,8 +91,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
             pairs = np.unique(np.stack([centres, row], 1)[centres != row], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["centre", "row"])
 
-    signed = texts.select(F.explode("signatures").alias("signature"), "row").repartition("signature").sortWithinPartitions("signature", "row")
-    pairs = signed.mapInArrow(stars, "centre bigint, row bigint").distinct()
+    marks = rows.select("row", "body").mapInArrow(signed, "signature bigint, row bigint").repartition("signature").sortWithinPartitions("signature", "row")
+    pairs = marks.mapInArrow(stars, "centre bigint, row bigint").distinct()
     set_of = texts.select("row", "set_name").join(sets.select("set_name", "set_id"), "set_name").select("row", "set_id")
     pairs = pairs.join(set_of.toDF("row", "member"), "row").join(set_of.toDF("centre", "star"), "centre").filter("member != star").select("star", "member").distinct()
     pairs = stage_table(pairs)
