@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.text import whole_text
-from ledgerloom.llm.tokens import split_words, tokenizer, word_ids
+from ledgerloom.llm.tokens import gather, split_words, tokenizer, word_ids
 
 
-def _block_name(words: pa.Array) -> str:
+def _block_name(words: pa.Array) -> int:
     """Names a block by its distinct words in order, so that a repeated task names it alike."""
-    return hashlib.blake2b("\n".join(words.to_pylist()).encode(), digest_size=16).hexdigest()
+    return int.from_bytes(hashlib.blake2b("\n".join(words.to_pylist()).encode(), digest_size=8).digest(), signed=True)
 
 
 def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -46,7 +46,7 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
         for batch in batches:
             words = split_words(batch.column(0))[2]
             order = pc.array_sort_indices(words)  # neighbours share beginnings, which compresses well
-            block = pa.array([_block_name(words)]).take(pa.array(np.zeros(len(words), np.int32)))
+            block = pa.array(np.full(len(words), _block_name(words)))
             yield pa.RecordBatch.from_arrays([block, order.cast(pa.int32()), words.take(order)], names=["block", "number", "word"])
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,32 +55,38 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
             offsets, numbers, words = split_words(batch.column(1))
             numbers = numbers.astype("<i4")
             packed = [pack.compress(numbers[a:b].reshape(-1, 1).view(np.uint8).T.tobytes()) for a, b in zip(offsets[:-1], offsets[1:])]
-            block = pa.array([_block_name(words)] * len(packed), pa.string())
+            block = pa.array(np.full(len(packed), _block_name(words)))
             yield pa.RecordBatch.from_arrays([block, batch.column(0), pa.array(packed, pa.binary())], names=["block", "row_id", "numbers"])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:  # sorted by word: equal words are neighbours
             words = batch.column(2).dictionary_encode()
             ids, counts = word_ids(vocabulary, words.dictionary)
-            ends = np.concatenate([[0], np.cumsum(counts)]) * 4
-            data = ids.astype("<u4").tobytes()
-            found = pa.array([data[a:b] for a, b in zip(ends[:-1], ends[1:])], pa.binary()).take(words.indices)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names=["block", "number", "ids"])
+            found, block = words.indices.to_numpy(), batch.column(0).to_numpy()
+            names, packed = np.unique(block), []
+            for name in names:  # what goes back to one block travels as one row
+                own = np.flatnonzero(block == name)
+                parts = [batch.column(1).to_numpy()[own], counts[found[own]], gather(ids, counts, found[own])]
+                packed.append(pack.compress(np.concatenate([[len(own)], *parts]).astype("<u4").reshape(-1, 1).view(np.uint8).T.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(packed, pa.binary())], names=["block", "ids"])
 
     def in_place(texts: pa.Table, words: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor()
-        # Equal blocks send equal words, so a number may come several times with the same ids.
-        ids = np.empty(pc.max(words.column("number")).as_py() + 1, object)
-        ids[words.column("number").to_numpy()] = words.column("ids").to_pylist()
-        found = []
-        for packed in texts.column("numbers").to_pylist():
-            numbers = np.frombuffer(unpack.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
-            found.append(b"".join(ids[numbers]))
+        numbers_in = lambda packed: np.frombuffer(unpack.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+        # Equal blocks send equal words, so a word may come several times with the same ids.
+        ids = {}
+        for packed in words.column("ids").to_pylist():
+            sent = numbers_in(packed)
+            n, data = int(sent[0]), sent[1 + 2 * int(sent[0]) :].tobytes()
+            ends = np.concatenate([[0], np.cumsum(sent[1 + n : 1 + 2 * n], dtype=np.int64)]) * 4
+            ids.update(zip(sent[1 : 1 + n].tolist(), [data[a:b] for a, b in zip(ends[:-1], ends[1:])]))
+        found = [b"".join([ids[i] for i in numbers_in(packed).tolist()]) for packed in texts.column("numbers").to_pylist()]
         return pa.table({key: texts.column("row_id"), "ids": pa.array(found, pa.binary())})
 
-    words = rows.select("body").mapInArrow(distinct_words, "block string, number int, word string")
-    table = words.repartition("word").sortWithinPartitions("word").mapInArrow(encoded, "block string, number int, ids binary")
-    texts = rows.mapInArrow(numbered, f"block string, row_id {key_type}, numbers binary")
+    words = rows.select("body").mapInArrow(distinct_words, "block bigint, number int, word string")
+    table = words.repartition("word").sortWithinPartitions("word").mapInArrow(encoded, "block bigint, ids binary")
+    texts = rows.mapInArrow(numbered, f"block bigint, row_id {key_type}, numbers binary")
     return texts.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(in_place, f"`{key}` {key_type}, ids binary")
 
 
