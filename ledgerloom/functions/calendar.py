@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-import calendar
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# English whatever the locale of the machine.
+MONTH_NAMES = (
+    "January February March April May June July August September October November December".split()
+)
+
 # Month tokens recognised in a file name: the twelve English month names,
 # their three-letter forms, and the common abbreviation SEPT.
 MONTH_TOKENS: dict[str, int] = {
-    **{calendar.month_name[m].upper(): m for m in range(1, 13)},
-    **{calendar.month_abbr[m].upper(): m for m in range(1, 13)},
+    **{name.upper(): m for m, name in enumerate(MONTH_NAMES, 1)},
+    **{name[:3].upper(): m for m, name in enumerate(MONTH_NAMES, 1)},
     "SEPT": 9,
 }
 

@@ -18,6 +18,8 @@ but avoids comparing every pair of a month:
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def jaccard_links(elems: DataFrame, sizes: DataFrame, threshold: float) -> DataF
     order = Window.partitionBy("file_id").orderBy("_freq", F.xxhash64("elem"), "elem.s", "elem.t")
     ranked = elems.join(freq, ["disbursement_date", "elem"]).join(sizes.select("file_id", "size"), "file_id")
     with_rank = ranked.withColumn("_r", F.row_number().over(order))
-    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
+    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(Decimal(str(threshold)))) + 1
     prefix = with_rank.where(F.col("_r") <= prefix_len).select("file_id", "disbursement_date", "elem")
     p1 = prefix.select(F.col("file_id").alias("a"), "disbursement_date", "elem")
     p2 = prefix.select(F.col("file_id").alias("b"), "disbursement_date", "elem")
@@ -62,23 +64,24 @@ def jaccard_links(elems: DataFrame, sizes: DataFrame, threshold: float) -> DataF
     return scored.where(jac >= threshold).select("a", "b")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes(id)``, ``edges(a, b)``. Each round sends every label across every
-    edge in both directions and keeps the minimum; the loop on the driver only
-    counts rounds, no data is collected.
+    edge in both directions, keeps the minimum and then takes the label of that
+    label, so the rounds grow with the logarithm of the longest chain. The loop
+    ends when no label moves; no data is collected.
     """
     both = stage(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     labels = stage(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         sent = both.join(labels.withColumnRenamed("id", "a"), "a").select(F.col("b").alias("id"), "label")
-        new = stage(labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label")))
+        near = stage(labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label")))
+        new = stage(near.join(near.toDF("label", "further"), "label").select("id", F.col("further").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def near_duplicate_files(fact_with_file: DataFrame, threshold: float = 0.9) -> DataFrame:

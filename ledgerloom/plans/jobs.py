@@ -330,7 +330,7 @@ def stream_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark)
     stream.stream_load(_store(spark, folder), _listing_path(folder), out)
     stream.stream_totals(spark, out)
-    return spark.read.parquet(f"{out}/totals")
+    return stream.read_totals(spark, out)
 
 
 def incremental_monthly_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,7 +114,10 @@ class AllocationLoad:
     @cached_property
     def tabs(self) -> DataFrame:
         """Per file: income and deduction tab positions and all tab names (staged)."""
-        return stage(sheets.select_sheet(self.content))
+        found = self.content
+        if self.use_blobs:
+            found = found.unionByName(workbooks.empty_tabs(self.decoded))
+        return stage(sheets.select_sheet(found))
 
     @cached_property
     def income(self) -> DataFrame:

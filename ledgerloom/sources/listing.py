@@ -127,10 +127,12 @@ def read_report_folder(spark: SparkSession, base: str, years: Iterable[int] = DE
         empty = spark.createDataFrame([], listing_schema)
         return empty, spark.createDataFrame([], "file_id bigint, content binary")
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
-    path = F.regexp_replace(F.col("path"), r"^file:(//)?", "/")
-    path = F.regexp_replace(path, r"^/+", "/")
-    below = F.substring(path, len(base) + 2, 1 << 20)
-    name = F.url_decode(F.substring_index(path, "/", -1))
+    # Spark reports full addresses; the base may be given with or without its file system.
+    root = spark._jvm.org.apache.hadoop.fs.Path(base)
+    root = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    below = F.substring(F.col("path"), len(root) + 2, 1 << 20)
+    path = F.regexp_replace(F.col("path"), r"^file:/+", "/")
+    name = F.substring_index(path, "/", -1)
     files = raw.select(
         F.xxhash64(path).alias("file_id"),
         path.alias("path"),

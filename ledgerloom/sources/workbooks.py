@@ -40,9 +40,19 @@ def staged_decode(blobs: DataFrame) -> DataFrame:
     return stage(decode_workbooks(blobs))
 
 
+def _readable(decoded: DataFrame) -> DataFrame:
+    """Rows of workbooks decoded to their end; a failed one may have left some of its rows."""
+    return decoded.where(F.col("error").isNull()).join(undecodable_workbooks(decoded), "file_id", "left_anti").select(*ROW_COLUMNS)
+
+
 def scan_workbooks(decoded: DataFrame) -> DataFrame:
     """One row per spreadsheet row of every tab of each decodable workbook."""
-    return decoded.where(F.col("error").isNull()).select(*ROW_COLUMNS)
+    return _readable(decoded).where(F.col("row_idx").isNotNull())
+
+
+def empty_tabs(decoded: DataFrame) -> DataFrame:
+    """One row, without a row number, per tab that holds no rows."""
+    return _readable(decoded).where(F.col("row_idx").isNull())
 
 
 def undecodable_workbooks(decoded: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
-"""The whole load on a small store of odd workbooks, against a plain-Python
-statement of the rules; plus the audit laws on a sample store."""
+"""The whole load on a small store of odd workbooks, against results worked out
+by hand; plus the audit laws on a sample store."""
 
 import datetime as dt
 
@@ -10,8 +10,7 @@ from ledgerloom.plans import jobs
 from ledgerloom.plans.load import load
 from ledgerloom.sources.tables import ReportStore
 
-from . import brute_force
-from .store_builder import ADMINISTRATIONS, ALIASES, BENEFICIARIES, FULL_HEADER, StoreBuilder
+from .store_builder import FULL_HEADER, StoreBuilder
 
 GOOD = [FULL_HEADER, ["Arvena", 12, "1,000.9", "-", "0", None, "2,000", "-500", "3,000.00"],
         [" coral bay\t", "26", "10", "20", "30", "40", "50", "60", "210"], [None, None, None], ["TOTAL", None, "1010"]]
@@ -38,20 +37,45 @@ def odd_store(tmp):
     b.add_file("2016 Feb Disbursement.xlsx", 2016, [("Income", GOOD)], size=0)
     b.add_file("2030 Feb Disbursement.xlsx", 2030, [("Income", GOOD)])
     b.add_file("2016 Mar Disbursement.xlsx", 2016)  # listed, but no content anywhere
+    b.add_file("2016 Apr Disbursement.xlsx", 2016, [("Income", [])], as_blob=True)  # a readable workbook, its tab empty
     return b, b.write(tmp / "store")
 
 
+# Worked out by hand from the store above.
+OUTCOMES = {
+    "2016 Jul Disbursement.xlsx": ("loaded", None, 2),
+    "2016 Jul Disbursement (1).xlsx": ("loaded", None, 2),
+    "2015 May Disbursement.xlsx": ("loaded", None, 2),
+    "2014 Apr Disbursement.xlsx": ("loaded", None, 2),
+    "2016 Aug Disbursement.xlsx": ("rejected", "error", 0),  # corrupt bytes
+    "2016 Sep Disbursement.xlsx": ("rejected", "no_sheet", 0),
+    "2016 Oct Disbursement.xlsx": ("rejected", "no_valid_rows", 0),  # only totals
+    "2016 Nov Disbursement.xlsx": ("rejected", "error", 0),  # columns, but none for the state
+    "2016 Dec Disbursement.xlsx": ("loaded", None, 2),
+    "2016 Jun Disbursement.xlsx": ("rejected", "no_valid_rows", 0),  # only a header
+    "2016 Nov.xlsx": ("rejected", "no_month", 0),
+    "2016 Mar Disbursement.xlsx": ("rejected", "error", 0),  # no content
+    "2016 Apr Disbursement.xlsx": ("rejected", "no_valid_rows", 0),  # empty tab
+}
+ARVENA = ("Arvena", 12, 1000, 0, 0, 0, 2000, 500, 3000)
+CORAL_BAY = ("Coral Bay", 26, 10, 20, 30, 40, 50, 60, 210)
+CTA = ("CTA", 5, 0, 0, 0, 0, 7, 0, 9)
+MONTHS = {
+    "2016 Jul Disbursement.xlsx": ([ARVENA, CORAL_BAY], (2016, 7, "July", dt.date(2016, 7, 1), "Osprey")),
+    "2016 Jul Disbursement (1).xlsx": ([ARVENA, CORAL_BAY], (2016, 7, "July", dt.date(2016, 7, 1), "Osprey")),
+    "2015 May Disbursement.xlsx": ([ARVENA, CORAL_BAY], (2015, 5, "May", dt.date(2015, 5, 1), "Osprey")),
+    "2014 Apr Disbursement.xlsx": ([ARVENA, CORAL_BAY], (2015, 4, "April", dt.date(2015, 4, 1), "Heron")),
+    "2016 Dec Disbursement.xlsx": ([CTA, CTA], (2016, 12, "December", dt.date(2016, 12, 1), "Osprey")),
+}
+
+
 def test_load_matches_rules(spark, scratch):
-    b, folder = odd_store(scratch)
+    _, folder = odd_store(scratch)
     fact = jobs.load_allocations(spark, str(folder))
-    audit = {r.file_id: (r.status, r.reason, r.n_rows) for r in jobs.load_audit(spark, str(folder)).collect()}
-    blobs = dict(b.blobs)
-    exp_fact, exp_audit = brute_force.load(b.files, b.rows, blobs, ALIASES, BENEFICIARIES, ADMINISTRATIONS)
-    assert audit == exp_audit
-    got = sorted(tuple(r) for r in fact.collect())
-    assert got == sorted(exp_fact)
-    reasons = sorted(v[1] for v in audit.values() if v[1])
-    assert reasons == ["error", "error", "error", "no_month", "no_sheet", "no_valid_rows", "no_valid_rows"]
+    audit = {r.path.split("/")[-1]: (r.status, r.reason, r.n_rows) for r in jobs.load_audit(spark, str(folder)).collect()}
+    assert audit == OUTCOMES
+    want = [(*amounts, *month, name) for name, (rows, month) in MONTHS.items() for amounts in rows]
+    assert sorted(tuple(r) for r in fact.collect()) == sorted(want)
 
 
 def test_loaded_rows_details(spark, scratch):
@@ -69,7 +93,7 @@ def test_loaded_rows_details(spark, scratch):
 def test_side_reports_on_odd_store(spark, scratch):
     _, folder = odd_store(scratch)
     summary = jobs.load_summary(spark, str(folder)).first()
-    assert (summary.files_processed, summary.files_failed) == (5, 7)
+    assert (summary.files_processed, summary.files_failed) == (5, 8)
     rej = {r.reason: r.tab_names for r in jobs.rejected_files(spark, str(folder)).collect()}
     assert rej["no_sheet"] == ["Sheet1"]
     ded = jobs.load_deductions(spark, str(folder)).collect()
@@ -102,7 +126,8 @@ def test_audit_laws(spark, data_dir, store):
     assert ld.fact.where(F.greatest(*[F.col(c).isNull() for c in ld.fact.columns])).count() == 0
 
 
-def test_load_from_a_folder_of_workbooks(spark, scratch):
+@pytest.mark.parametrize("as_address", [False, True])
+def test_load_from_a_folder_of_workbooks(spark, scratch, as_address):
     """Real files on disk: listing and bytes come from one binary-file scan."""
     from ledgerloom.sources.listing import read_report_folder
 
@@ -114,6 +139,7 @@ def test_load_from_a_folder_of_workbooks(spark, scratch):
     (dims / "workbook_blobs.parquet").unlink()
     base = scratch / "reports"
     layout = {
+        "2016/2016 Oct + révisé 100%.xlsx": [("Sheet1", GOOD)],
         "2016/2016 Jul Disbursement.xlsx": [("Income", GOOD)],
         "2016/revised/2016 Jul Disbursement (1).xlsx": [("Summary", [["x"]]), (" income", GOOD)],
         "2015/2015 May Disbursement.xlsx": [("Sheet1", GOOD)],
@@ -125,11 +151,12 @@ def test_load_from_a_folder_of_workbooks(spark, scratch):
         target.parent.mkdir(parents=True, exist_ok=True)
         target.write_bytes(workbook_bytes(tabs))
     (base / "2016" / "2016 Sep Disbursement.xlsx").write_bytes(b"not a workbook")  # made-up corrupt file
-    report_files, blobs = read_report_folder(spark, str(base), years=range(2012, 2027))
+    report_files, blobs = read_report_folder(spark, base.as_uri() if as_address else str(base), years=range(2012, 2027))
     st = ReportStore(spark, str(dims), frames={"report_files": report_files, "workbook_blobs": blobs})
     ld = load(st)
     audit = {r.path.split("/reports/")[1]: (r.status, r.reason, r.n_rows) for r in ld.audit.collect()}
     assert audit == {
+        "2016/2016 Oct + révisé 100%.xlsx": ("rejected", "no_sheet", 0),
         "2016/2016 Jul Disbursement.xlsx": ("loaded", None, 2),
         "2016/revised/2016 Jul Disbursement (1).xlsx": ("loaded", None, 2),
         "2015/2015 May Disbursement.xlsx": ("rejected", "no_sheet", 0),

@@ -125,3 +125,39 @@ def test_incremental_load_final_table(spark, data_dir, scratch):
     touched = fact.select("year", "month_number").distinct()
     kept = st.allocation_history.join(touched, ["year", "month_number"], "left_anti")
     assert got == sorted(_rows(kept) + _rows(fact))
+
+
+def test_a_replayed_batch_is_counted_once(spark, scratch):
+    """The last batch's commit is lost, as in a crash, and the load restarts."""
+    from .test_load import odd_store
+
+    _, folder = odd_store(scratch)
+    st, out = ReportStore(spark, str(folder)), str(scratch / "out")
+    totals = lambda: sorted(tuple(r) for r in stream.read_totals(spark, out).collect())
+    stream.stream_load(st, f"{folder}/report_files.parquet", out)
+    stream.stream_totals(spark, out)
+    before = totals()
+    commits = [p for p in (scratch / "out" / "_progress" / "commits").iterdir() if p.name.strip(".").startswith("0")]
+    for p in commits:
+        p.unlink()
+    stream.stream_load(st, f"{folder}/report_files.parquet", out)
+    stream.stream_totals(spark, out)
+    assert before and totals() == before
+
+
+def test_streams_over_nothing_loadable_are_empty(spark, scratch):
+    from ledgerloom.plans import jobs
+
+    from .store_builder import StoreBuilder
+
+    folder = str(StoreBuilder().write(scratch / "none"))
+    for job in (jobs.stream_load_allocations, jobs.stream_monthly_totals, jobs.incremental_monthly_load):
+        assert job(spark, folder).count() == 0
+
+
+def test_long_chains_of_copies_form_one_group(spark):
+    from ledgerloom.operators.similarity import connected_components
+
+    nodes = spark.range(150)
+    links = spark.range(149).selectExpr("id AS a", "id + 1 AS b")
+    assert {r.label for r in connected_components(nodes, links).collect()} == {0}

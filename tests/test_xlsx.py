@@ -46,7 +46,7 @@ def test_hand_written_parts():
         "</sheetData></worksheet>",
         "xl/worksheets/a.xml": f'<worksheet {NS}><sheetData><row r="2"><c r="A2" t="str"><v>x</v></c></row></sheetData></worksheet>',
     }
-    rows = decode_workbook(_zip(parts))
+    rows = list(decode_workbook(_zip(parts)))
     assert rows == [
         (0, " income ", 0, ["Beneficiaries", None, " LGs "]),
         (0, " income ", 2, [None, "1.5E-3", None, "#REF!"]),
