@@ -39,15 +39,16 @@ def pack(values: np.ndarray) -> np.ndarray:
     n = len(values)
     if not n:
         return np.empty(0, np.uint64)
-    at = np.arange(n)
+    bits = np.frexp(values.astype(np.float64))[1].astype(np.uint64)
+    bits -= (bits > 0) & (values >> (bits - (bits > 0)) == 0)  # large values may have been rounded up
+    # The widest of the next 1, 2, 4, ... values; past the end all fits.
+    widest = {1: np.concatenate([bits.astype(np.uint8), np.zeros(60, np.uint8)])}
+    for reach in (1, 2, 4, 8, 16):
+        widest[2 * reach] = np.maximum(widest[reach][:-reach], widest[reach][reach:])
     selector = np.zeros(n, np.uint8)
     for k, (count, width) in reversed([*enumerate(PACKINGS, 1)]):
-        wide = np.flatnonzero(values >> np.uint64(width))
-        # Runs of narrow values; past the end all fits.
-        starts, ends = np.concatenate([[0], wide + 1]), np.concatenate([wide, [n + 60]])
-        if (ends - starts).max() >= count:
-            room = np.repeat(ends, np.diff(np.concatenate([starts, [n]]))) - at
-            selector[room >= count] = k
+        reach = 1 << (count.bit_length() - 1)
+        selector[np.maximum(widest[reach][:n], widest[reach][count - reach :][:n]) <= width] = k
     steps = np.array([1, *(count for count, _ in PACKINGS)])[selector].tolist()
     starts, i = [], 0
     while i < n:
