@@ -18,5 +18,7 @@ def test_stages_keep_the_columns_of_documents_and_only_drop_rows(spark, data_dir
 
 def test_stages_take_odd_and_empty_tables(spark):
     for docs in (odd_documents(spark), empty_documents(spark)):
-        for _, stage in corpus_pipeline.STAGES:
+        for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, docs, "").count() <= docs.count()
+        packed = corpus_pipeline.pack_sequences(spark, docs, "")  # long texts come in several pieces
+        assert packed.filter("piece = 0").count() == docs.count()
