@@ -7,9 +7,8 @@ white space; ``''`` and ``'nan'`` are 0; a plain decimal number (optional
 value; anything else is 0. The fraction is dropped toward zero, and values
 outside the 64-bit range are 0.
 
-Plain decimals are truncated by cutting the integer digits out of the text,
-which is exact for any length. Only exponent forms go through a decimal
-cast, wide enough for the whole 64-bit range.
+Numbers are truncated by cutting the integer digits out of the text, after
+moving the point where an exponent says so, which is exact for any length.
 """
 
 from __future__ import annotations
@@ -36,6 +35,15 @@ def _is_negative(col: Column) -> Column:
     return strip_ws(F.replace(F.coalesce(col, F.lit("")), F.lit(","), F.lit(""))).startswith("-")
 
 
+def _shifted_digits(text: Column) -> Column:
+    """Integer digits of a number with an exponent (never negative here), null beyond 19 digits."""
+    part = lambda i: F.regexp_extract(text, r"^[+]?([0-9]*)\.?([0-9]*)[eE][+]?([0-9]+)$", i)
+    digits = F.concat(part(1), part(2))
+    significant = F.regexp_replace(digits, "^0+", "")
+    length = F.length(part(1)) + part(3).try_cast("int").cast("bigint") - (F.length(digits) - F.length(significant))
+    return F.when((significant != "") & length.between(1, 19), F.rpad(significant, length.cast("int"), F.lit("0")))
+
+
 def clean_numeric(col: Column, keep_sign: bool = False) -> Column:
     """Parse a raw cell into a whole number (``bigint``), never null.
 
@@ -47,7 +55,7 @@ def clean_numeric(col: Column, keep_sign: bool = False) -> Column:
     int_digits = F.regexp_extract(text, _INT_DIGITS, 1)
     value = (
         F.when(text.rlike(_PLAIN), F.coalesce(F.nullif(int_digits, F.lit("")).try_cast("bigint"), F.lit(0).cast("bigint")))
-        .when(text.rlike(_EXPONENT), F.coalesce(text.try_cast("decimal(38,18)").try_cast("bigint"), F.lit(0).cast("bigint")))
+        .when(text.rlike(_EXPONENT), F.coalesce(_shifted_digits(text).try_cast("bigint"), F.lit(0).cast("bigint")))
         .otherwise(F.lit(0).cast("bigint"))
     )
     if keep_sign:

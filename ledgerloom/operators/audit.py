@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_end, seconds_after_day, whole_days_after_day
-from .dims import per_file
 from .keys import rejected_keys
 
 
@@ -111,11 +110,15 @@ def header_drift_report(tabs: DataFrame, headers: DataFrame, resolved: DataFrame
     return g.select("layout", "n_files", "mapped", missing.alias("missing"))
 
 
+def rejected_rows(keyed: DataFrame, audit: DataFrame, beneficiaries: DataFrame) -> DataFrame:
+    """Data rows of loaded files whose key is not a listed beneficiary, with their canonical columns."""
+    loaded = audit.where(F.col("status") == "loaded").select("file_id")
+    return rejected_keys(keyed.join(loaded, "file_id", "left_semi"), beneficiaries)
+
+
 def quarantine_rejected_rows(keyed: DataFrame, audit: DataFrame, beneficiaries: DataFrame) -> DataFrame:
-    """Data rows of loaded files whose key is not a listed beneficiary."""
-    loaded = per_file(audit.where(F.col("status") == "loaded").select("file_id"))
-    bad = rejected_keys(keyed.join(loaded, "file_id", "left_semi"), beneficiaries)
-    return bad.select("file_id", "row_idx", F.col("state").alias("raw_state"), "key", "cells")
+    """The rejected rows as they stood in their workbooks."""
+    return rejected_rows(keyed, audit, beneficiaries).select("file_id", "row_idx", F.col("state").alias("raw_state"), "key", "cells")
 
 
 def cleaning_audit(cells: DataFrame, audit: DataFrame) -> DataFrame:

@@ -28,11 +28,15 @@ def deduction_positions(sheet: DataFrame) -> DataFrame:
     )
 
 
+DEDUCTION_COLUMNS = ["state", "item", "amount", "year", "month_number", "disbursement_date", "source_file"]
+
+
 def load_deductions(sheet: DataFrame, files: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """Rows of the deduction tab whose beneficiary cell is a listed key.
 
     ``sheet`` holds the deduction-tab rows of loaded files; ``files`` their
-    per-file calendar (year, month_number, disbursement_date, source_file).
+    per-file calendar (year, month_number, disbursement_date, source_file). Each row carries its
+    ``file_id`` and beneficiary ``key`` beside the table's own columns.
     """
     pos = deduction_positions(sheet).where(F.col("pos_state").isNotNull())
     rows = sheet.where(F.col("row_idx") > 0).join(pos, "file_id")
@@ -44,7 +48,7 @@ def load_deductions(sheet: DataFrame, files: DataFrame, beneficiaries: DataFrame
     dim = bounded_broadcast(beneficiaries.select("state_key", F.col("display_name").alias("state")))
     keyed = cells.join(dim, F.col("key") == F.col("state_key"))
     per_file = files.select("file_id", "year", "month_number", "disbursement_date", "source_file")
-    return keyed.join(per_file, "file_id").select("state", "item", "amount", "year", "month_number", "disbursement_date", "source_file")
+    return keyed.join(per_file, "file_id").select("file_id", "key", *DEDUCTION_COLUMNS)
 
 
 def net_allocation(fact: DataFrame, deductions: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Joins against small dimension tables.
 
-A dimension is broadcast only after its size has been checked; a table that
-turns out larger than the bound is joined the ordinary way (shuffle join),
-so a broadcast never grows with the data.
+A dimension is broadcast only while Spark's own size estimate of it stays
+under a bound in bytes; a larger one is joined the ordinary way, so a
+broadcast never grows with the data. Tables with one row per workbook take no
+hint at all: they are staged or read as Parquet, and Spark decides from their
+measured size.
 """
 
 from __future__ import annotations
@@ -10,34 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension may be broadcast to every task.
-MAX_BROADCAST_ROWS = 100_000
+# Estimated size up to which a dimension may be broadcast to every task.
+MAX_BROADCAST_BYTES = 32 << 20
 
-# Row bound for per-file tables (one small row per workbook: ids, tab choice,
-# header positions, calendar). Below it the row tables join them without a
-# shuffle; above it the join shuffles on file_id and adaptive execution splits
-# any file whose rows crowd one partition.
-MAX_BROADCAST_FILES = 2_000_000
 
-# Size checks already made in this process, keyed by plan and input files.
-_checked: dict[tuple, bool] = {}
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` if its estimated size is at most ``max_bytes``, else ``df``.
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table is unexpectedly large. Its outcome is remembered per plan
-    and set of input files, so a dimension used by many steps is counted once.
+    The estimate comes from the sizes of the files read, so checking it runs no job.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if len(_checked) > 10_000:
-        _checked.clear()
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _checked[key] else df
-
-
-def per_file(df: DataFrame) -> DataFrame:
-    """A per-file table prepared for joining to a row table on ``file_id``."""
-    return bounded_broadcast(df, MAX_BROADCAST_FILES)
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if int(size) <= max_bytes else df

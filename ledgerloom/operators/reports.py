@@ -343,3 +343,10 @@ def sort_output(fact: DataFrame) -> DataFrame:
     # One row per partition of the sorted table.
     out = indexed.join(F.broadcast(offsets), "_pid")
     return out.select(pos.cast("bigint").alias("position"), "state", "disbursement_date", "source_file", GROSS)
+
+
+def state_population_per_capita(fact: DataFrame, population: DataFrame) -> DataFrame:
+    """Gross allocation per resident and year; null where the population is unknown or 0."""
+    g = fact.groupBy("state", "year").agg(F.count_distinct("disbursement_date").alias("months"), _sum().alias("gross"))
+    j = g.join(population.select("state", "year", "population"), ["state", "year"], "left")
+    return j.select("state", "year", "months", "gross", "population", _ratio(F.col("gross"), F.col("population")).alias("per_capita"))

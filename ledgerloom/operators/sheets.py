@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import is_empty_cell, strip_ws
-from .dims import per_file
 
 
 def _tab_is(name: str):
@@ -43,13 +42,14 @@ def select_sheet(content: DataFrame) -> DataFrame:
 
 
 def sheet_rows_of(content: DataFrame, tabs: DataFrame, idx_col: str) -> DataFrame:
-    """Rows of the tab named by ``tabs[idx_col]`` per file, one per row index.
+    """Rows of the tab named by ``tabs[idx_col]`` per file.
 
-    Copies of one spreadsheet row are equal in every column, so a plain
-    ``distinct`` removes them with a hash aggregate that combines map-side.
+    A spreadsheet row occurs once in the content, so no shuffle is needed to
+    remove copies. The join is on ``file_id`` alone, the key of the joins
+    before it, so rows that had to be shuffled for those stay where they are.
     """
-    chosen = per_file(tabs.where(F.col(idx_col).isNotNull()).select("file_id", F.col(idx_col).alias("sheet_idx")))
-    return content.join(chosen, ["file_id", "sheet_idx"], "left_semi").select("file_id", "row_idx", "cells").distinct()
+    chosen = tabs.where(F.col(idx_col).isNotNull()).select("file_id", F.col(idx_col).alias("_tab"))
+    return content.join(chosen, "file_id").where(F.col("sheet_idx") == F.col("_tab")).select("file_id", "row_idx", "cells")
 
 
 def drop_empty_rows(sheet: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def drop_empty_columns(sheet: DataFrame) -> DataFrame:
     """
     kept = data_positions(sheet).groupBy("file_id").agg(F.array_sort(F.collect_list("pos")).alias("_keep"))
     header = sheet.where(F.col("row_idx") == 0).select("file_id", F.col("cells").alias("_hdr"))
-    files = kept.join(per_file(header), "file_id", "left")
+    files = kept.join(header, "file_id", "left")
     width = F.greatest(F.coalesce(F.size("_hdr"), F.lit(0)), F.array_max("_keep") + 1)
     positions = F.sequence(F.lit(0), width - 1)
     names = F.transform(positions, lambda i: _header_cell(F.get(F.col("_hdr"), i), i))

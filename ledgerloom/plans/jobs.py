@@ -1,10 +1,11 @@
 """Ready-to-run jobs over a report store folder.
 
 Every job takes ``(spark, folder)`` — ``folder`` holds one Parquet table per
-input (see ``sources.tables``) — and returns a DataFrame. Jobs that the load
-describes as writing something (the fact table, the audit, quarantined rows,
-the history table) write it under a fresh folder of the session's
-checkpoint storage and return what they wrote, read back.
+input (see ``sources.tables``) — and returns a DataFrame. Jobs that write
+something return what they wrote, read back. They write to the ``target`` or
+``out`` they are given, and by default under a fresh folder of the session's
+checkpoint storage. A streaming job given the same ``out`` again goes on where
+it stopped.
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ from ..functions.numeric import clean_numeric as clean_cell
 from ..operators import audit as aud
 from ..operators import deductions as ded
 from ..operators import headers as hdr
-from ..operators import keys, reports, sheets, similarity
+from ..operators import comparisons, keys, reports, sheets, similarity
 from ..sources import listing, workbooks
 from ..sources.tables import ReportStore
-from ..storage import stage, work_dir
+from ..storage import work_dir
 from ..streaming import loads as stream
 from ..streaming import watermark
 from . import sinks
-from .load import FACT_COLUMNS, AllocationLoad, load
+from .load import FACT_COLUMNS, FACT_SCHEMA, AllocationLoad, load
+from .panel import build_panel
 
 
 def _store(spark: SparkSession, folder: str) -> ReportStore:
@@ -152,41 +154,46 @@ def header_alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return aud.header_alias_suggestions(ld.headers, ld.resolved)
 
 
-def approx_distinct_state_texts(spark: SparkSession, folder: str, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_state_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raw state spellings and keys per year folder.
 
-    Counts come from HyperLogLog sketches (1% relative error); a year whose
-    estimate is under ``exact_below`` is recounted exactly, which costs at
-    most that many distinct values per year, so small counts are exact.
+    Counts come from theta sketches, which merge map-side, are exact up to
+    16,384 distinct values and within about 1% beyond.
     """
     ld = _load(spark, folder, scope="discovered", use_blobs=False)
     rows = ld.keyed.join(ld.discovered.select("file_id", "year"), "file_id").select("year", "state", "key")
-    est = rows.groupBy("year").agg(
-        F.count("*").alias("rows"),
-        F.approx_count_distinct("state", 0.01).alias("_t"),
-        F.approx_count_distinct("key", 0.01).alias("_k"),
-    )
-    small = est.where((F.col("_t") < exact_below) | (F.col("_k") < exact_below)).select("year")
-    few = rows.join(small, "year", "left_semi")
-    exact_t = few.where(F.col("state").isNotNull()).select("year", "state").distinct().groupBy("year").agg(F.count("*").alias("_et"))
-    exact_k = few.select("year", "key").distinct().groupBy("year").agg(F.count("*").alias("_ek"))
-    j = est.join(exact_t, "year", "left").join(exact_k, "year", "left")
-    n_t = F.when(F.col("_t") < exact_below, F.coalesce("_et", F.lit(0))).otherwise(F.col("_t"))
-    n_k = F.when(F.col("_k") < exact_below, F.coalesce("_ek", F.lit(0))).otherwise(F.col("_k"))
-    return j.select("year", "rows", n_t.cast("bigint").alias("n_texts"), n_k.cast("bigint").alias("n_keys"))
+    # Sketches skip empty texts, so each value is marked first.
+    count = lambda c: F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), F.col(c)), 14)).cast("bigint")
+    return rows.groupBy("year").agg(F.count("*").alias("rows"), count("state").alias("n_texts"), count("key").alias("n_keys"))
 
 
 # ---- the load --------------------------------------------------------------
 
-def load_allocations(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole load: write the fact table (unless empty) and the audit."""
+def load_allocations(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The whole load: write the audit and replace the fact table at ``target``
+    (a path or a table's name), unless nothing loads."""
     ld = _load(spark, folder)
     out = work_dir(spark)
+    target = target or f"{out}/fact"
     sinks.write_table(ld.audit, f"{out}/audit")
-    action, _ = sinks.guarded_replace(ld.fact, f"{out}/fact")
+    action, _ = sinks.guarded_replace(ld.fact, target)
     if action == "skipped":
         return spark.createDataFrame([], ld.fact.schema)
-    return spark.read.parquet(f"{out}/fact").select(*FACT_COLUMNS)
+    return sinks.read_target(spark, target).select(*FACT_COLUMNS)
+
+
+def write_table(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    mode: str = "overwrite",
+) -> DataFrame:
+    """Write the stored fact table to a path or named table; returns what that then holds."""
+    target = target or f"{work_dir(spark)}/fact"
+    sinks.write_table(_history(spark, folder), target, mode, fmt, options)
+    return sinks.read_target(spark, target, fmt, options)
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,9 +239,11 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     return aud.cleaning_audit(ld.cell_classes, ld.audit)
 
 
-def write_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
+def write_with_fallback(
+    spark: SparkSession, folder: str, primary: str | None = None, fallback: str | None = None, mode: str = "overwrite"
+) -> DataFrame:
     out = work_dir(spark)
-    res = sinks.write_with_fallback(_load(spark, folder).fact, f"{out}/primary", f"{out}/fallback")
+    res = sinks.write_with_fallback(_load(spark, folder).fact, primary or f"{out}/primary", fallback or f"{out}/fallback", mode)
     return spark.createDataFrame([(res.target, res.rows_written)], "target string, rows_written bigint")
 
 
@@ -254,22 +263,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def append_load_to_history(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_dir(spark)
+def append_load_to_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Add the load to the history at ``target``; by default to a copy of the store's."""
     ld = _load(spark, folder)
-    sinks.append_rows(ld.store.allocation_history, ld.fact, f"{out}/history")
-    return spark.read.parquet(f"{out}/history").select(*FACT_COLUMNS)
+    if target is None:
+        target = f"{work_dir(spark)}/history"
+        sinks.write_table(ld.store.allocation_history, target)
+    sinks.write_table(ld.fact, target, "append")
+    return sinks.read_target(spark, target).select(*FACT_COLUMNS)
 
 
-def merge_into_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the load into a copy of the history table, rewritten in place."""
-    out = work_dir(spark)
+def merge_into_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Upsert the load into the history at ``target``, a Parquet table partitioned
+    by disbursement date; by default into a copy of the store's."""
     ld = _load(spark, folder)
-    target = f"{out}/history"
-    sinks.write_table(ld.store.allocation_history.select(*FACT_COLUMNS), target)
-    merged = stage(sinks.merge_newest(spark.read.parquet(target), ld.fact_with_file))
-    sinks.write_table(merged, target)
-    return spark.read.parquet(target).select(*FACT_COLUMNS)
+    if target is None:
+        target = f"{work_dir(spark)}/history"
+        sinks.write_table(ld.store.allocation_history.select(*FACT_COLUMNS), target, partition_by=["disbursement_date"])
+    sinks.merge_into(target, ld.fact_with_file)
+    return spark.read.schema(FACT_SCHEMA).parquet(target).select(*FACT_COLUMNS)
 
 
 def load_deductions(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,10 +320,37 @@ def watermarked_monthly_totals(spark: SparkSession, folder: str, delay_days: int
     """Monthly totals without late workbooks; the late ones are written to a
     report table (``late_files`` under the run folder)."""
     fw = _load(spark, folder).fact_with_file
-    files = fw.select("file_id", "modified_at", "disbursement_date").distinct()
-    late = watermark.late_by_watermark(files, delay_days).where(F.col("late")).drop("late")
-    sinks.write_table(late, f"{work_dir(spark)}/late_files")
-    return watermark.watermarked_monthly_totals(fw, delay_days)
+    flags = watermark.file_flags(fw, delay_days)
+    sinks.write_table(flags.where(F.col("late")).drop("late"), f"{work_dir(spark)}/late_files")
+    return watermark.watermarked_monthly_totals(fw, delay_days, flags)
+
+
+def allocation_versions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every total reported per beneficiary and month and when it was the newest, written as a table."""
+    target = target or f"{work_dir(spark)}/versions"
+    sinks.write_table(comparisons.allocation_versions(_load(spark, folder).fact_with_file), target)
+    return sinks.read_target(spark, target)
+
+
+def history_discrepancies(spark: SparkSession, folder: str, slack: int = 5) -> DataFrame:
+    ld = _load(spark, folder)
+    return comparisons.history_discrepancies(ld.store.allocation_history, ld.fact, slack)
+
+
+def misfiled_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    ld = _load(spark, folder)
+    return comparisons.misfiled_workbooks(ld.fact_with_file, ld.loadable)
+
+
+def misspelt_beneficiaries(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
+    ld = _load(spark, folder)
+    rejected = aud.rejected_rows(ld.keyed, ld.audit, ld.store.beneficiaries)
+    return comparisons.misspelt_beneficiaries(rejected, ld.store.beneficiaries, max_distance)
+
+
+def reporting_model(spark: SparkSession, folder: str, base_month: str = "2012-01-01", out: str | None = None) -> DataFrame:
+    """The dashboard's dimensions and monthly facts, written under ``out``, joined to one panel."""
+    return build_panel(_load(spark, folder), out or work_dir(spark), base_month)
 
 
 # ---- streaming -------------------------------------------------------------
@@ -320,21 +359,21 @@ def _listing_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/report_files.parquet"
 
 
-def stream_load_allocations(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_dir(spark)
+def stream_load_allocations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark)
     stream.stream_load(_store(spark, folder), _listing_path(folder), out)
     return stream.read_fact(spark, f"{out}/fact")
 
 
-def stream_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_dir(spark)
+def stream_monthly_totals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark)
     stream.stream_load(_store(spark, folder), _listing_path(folder), out)
     stream.stream_totals(spark, out)
     return stream.read_totals(spark, out)
 
 
-def incremental_monthly_load(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_dir(spark)
+def incremental_monthly_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark)
     stream.incremental_load(_store(spark, folder), _listing_path(folder), f"{out}/target", out)
     return stream.read_fact(spark, f"{out}/target")
 
@@ -488,3 +527,8 @@ def lg_count_check(spark: SparkSession, folder: str) -> DataFrame:
 def oil_vs_non_oil(spark: SparkSession, folder: str) -> DataFrame:
     st = _store(spark, folder)
     return reports.oil_vs_non_oil(st.allocation_history, st.beneficiaries)
+
+
+def state_population_per_capita(spark: SparkSession, folder: str) -> DataFrame:
+    st = _store(spark, folder)
+    return reports.state_population_per_capita(st.allocation_history, st.beneficiary_population)

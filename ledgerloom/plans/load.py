@@ -30,10 +30,9 @@ from ..functions.numeric import cell_class, clean_numeric
 from ..operators import headers as hdr
 from ..operators import deductions as ded
 from ..operators import keys, sheets
-from ..operators.dims import per_file
 from ..sources import listing, workbooks
 from ..sources.tables import ReportStore
-from ..storage import stage
+from ..storage import stage_table
 
 FACT_SCHEMA = (
     "state string, lg_count int, statutory_allocation bigint, oil_derivation bigint, "
@@ -42,9 +41,6 @@ FACT_SCHEMA = (
     "disbursement_date date, president string, source_file string"
 )
 FACT_COLUMNS = [c.strip().split(" ")[0] for c in FACT_SCHEMA.split(",")]
-AUDIT_COLUMNS = ["file_id", "path", "year", "month_number", "status", "reason", "n_rows"]
-
-
 
 
 @dataclass
@@ -85,18 +81,14 @@ class AllocationLoad:
     # ---- content -----------------------------------------------------
     @cached_property
     def scope_ids(self) -> DataFrame:
-        """File ids whose content this load reads (one row per file).
-
-        Derived from the listing alone and cheap to recompute, so it is not
-        staged; its size check is then remembered across runs of the session.
-        """
+        """File ids whose content this load reads (one row per file)."""
         files = self.loadable if self.scope == "loadable" else self.discovered
         return files.select("file_id")
 
     def _in_scope(self, df: DataFrame) -> DataFrame:
         if self.scope == "all":
             return df
-        return df.join(per_file(self.scope_ids), "file_id", "left_semi")
+        return df.join(self.scope_ids, "file_id", "left_semi")
 
     @cached_property
     def decoded(self) -> DataFrame:
@@ -108,7 +100,7 @@ class AllocationLoad:
         rows = self._in_scope(self.store.sheet_rows)
         if not self.use_blobs:
             return rows.select(*workbooks.ROW_COLUMNS)
-        blobs = per_file(self.decoded.select("file_id").distinct())
+        blobs = self.decoded.select("file_id").distinct()
         return workbooks.workbook_content(rows, blobs, self.decoded)
 
     @cached_property
@@ -117,17 +109,17 @@ class AllocationLoad:
         found = self.content
         if self.use_blobs:
             found = found.unionByName(workbooks.empty_tabs(self.decoded))
-        return stage(sheets.select_sheet(found))
+        return stage_table(sheets.select_sheet(found))
 
     @cached_property
     def income(self) -> DataFrame:
-        """Rows of each file's income tab, one per row index, staged once.
+        """Rows of each file's income tab, staged once.
 
         Every later step (empty rows and columns, headers, projection, audit)
-        reads this table, so it is written to checkpoint storage instead of
+        reads this table, so it is written once as Parquet instead of
         being re-derived from the raw rows in each branch of the plan.
         """
-        return stage(sheets.sheet_rows_of(self.content, self.tabs, "income_idx"))
+        return stage_table(sheets.sheet_rows_of(self.content, self.tabs, "income_idx"))
 
     @cached_property
     def data_rows(self) -> DataFrame:
@@ -140,16 +132,16 @@ class AllocationLoad:
     @cached_property
     def resolved(self) -> DataFrame:
         """Resolved headers per file (a few rows per file), staged once."""
-        return stage(hdr.resolve_headers(self.headers, self.store.header_aliases))
+        return stage_table(hdr.resolve_headers(self.headers, self.store.header_aliases))
 
     @cached_property
     def positions(self) -> DataFrame:
         """Per file, the position of each canonical column (staged)."""
-        return stage(hdr.column_positions(self.resolved))
+        return stage_table(hdr.column_positions(self.resolved))
 
     @cached_property
     def projected(self) -> DataFrame:
-        return hdr.project_canonical(self.data_rows, per_file(self.positions))
+        return hdr.project_canonical(self.data_rows, self.positions)
 
     @cached_property
     def keyed(self) -> DataFrame:
@@ -171,15 +163,12 @@ class AllocationLoad:
         for c in hdr.NUMERIC_COLUMNS:
             v = clean_numeric(F.col(c), keep_sign=self.keep_sign)
             nums.append((F.coalesce(v.try_cast("int"), F.lit(0)) if c == "lg_count" else v).alias(c))
-        return stage(self.valid.select("file_id", "row_idx", "key", F.col("display").alias("state"), *nums))
+        return stage_table(self.valid.select("file_id", "row_idx", "key", F.col("display").alias("state"), *nums))
 
     # ---- outputs -----------------------------------------------------
     @cached_property
     def calendar(self) -> DataFrame:
-        """Per loadable file: its arrival time and the calendar columns.
-
-        Derived from the listing alone, like ``scope_ids``, so it is not staged.
-        """
+        """Per loadable file: its arrival time and the calendar columns."""
         return self.loadable.select(
             "file_id", "modified_at", "year", "month_number", "month_name", "disbursement_date", "president", "source_file"
         )
@@ -187,12 +176,17 @@ class AllocationLoad:
     @cached_property
     def fact(self) -> DataFrame:
         """The allocation fact table: one row per valid income row."""
-        return self.typed.join(per_file(self.calendar), "file_id").select(*FACT_COLUMNS)
+        return self.typed.join(self.calendar, "file_id").select(*FACT_COLUMNS)
 
     @cached_property
     def fact_with_file(self) -> DataFrame:
         """Fact rows with their file's id and modification time."""
-        return self.typed.join(per_file(self.calendar), "file_id").select("file_id", "modified_at", *FACT_COLUMNS)
+        return self.typed.join(self.calendar, "file_id").select("file_id", "modified_at", *FACT_COLUMNS)
+
+    @cached_property
+    def fact_with_key(self) -> DataFrame:
+        """Fact rows with their file's id and beneficiary key."""
+        return self.typed.join(self.calendar, "file_id").select("file_id", "key", *FACT_COLUMNS)
 
     @cached_property
     def audit(self) -> DataFrame:
@@ -256,19 +250,24 @@ class AllocationLoad:
 
     @cached_property
     def deduction_rows(self) -> DataFrame:
-        """Deduction-tab rows of loaded files, one per row index.
+        """Deduction-tab rows of loaded files, staged once.
 
         A file is loaded exactly when it contributes typed rows, so the loaded
         set is read off the staged typed rows instead of the whole audit.
         """
-        loaded = per_file(self.typed.select("file_id").distinct())
+        loaded = self.typed.select("file_id").distinct()
         tabs = self.tabs.join(loaded, "file_id", "left_semi")
-        return sheets.sheet_rows_of(self.content, tabs, "deduction_idx")
+        return stage_table(sheets.sheet_rows_of(self.content, tabs, "deduction_idx"))
 
     @cached_property
-    def deductions(self) -> DataFrame:
+    def deductions_with_file(self) -> DataFrame:
+        """Deduction rows with their file's id and beneficiary key."""
         return ded.load_deductions(self.deduction_rows, self.loadable, self.store.beneficiaries)
 
+    @cached_property
+    def deductions(self) -> DataFrame:
+        return self.deductions_with_file.select(*ded.DEDUCTION_COLUMNS)
+
 
 def load(
     store: ReportStore,

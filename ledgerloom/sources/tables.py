@@ -19,6 +19,7 @@ TABLES = (
     "administrations",
     "monthly_rates",
     "allocation_history",
+    "beneficiary_population",
 )
 
 
@@ -92,3 +93,7 @@ class ReportStore:
     @property
     def allocation_history(self) -> DataFrame:
         return self.table("allocation_history")
+
+    @property
+    def beneficiary_population(self) -> DataFrame:
+        return self.table("beneficiary_population")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import xlsx
-from ..storage import stage
+from ..storage import stage_table
 
 # Ship the decoder by value so executors need no installed copy of this
 # package; it only depends on the standard library and pyarrow.
@@ -31,13 +31,9 @@ def decode_workbooks(blobs: DataFrame) -> DataFrame:
 
 
 def staged_decode(blobs: DataFrame) -> DataFrame:
-    """Decoded rows, materialised once in checkpoint storage.
-
-    ``checkpoint`` writes to the shared folder named by the session's
-    ``spark.checkpoint.dir``, so a lost executor does not force re-decoding
-    and the Python stage is not repeated by each consumer of the rows.
-    """
-    return stage(decode_workbooks(blobs))
+    """Decoded rows, written once as Parquet under the checkpoint storage, so a
+    lost executor does not force re-decoding and no consumer repeats it."""
+    return stage_table(decode_workbooks(blobs))
 
 
 def _readable(decoded: DataFrame) -> DataFrame:
@@ -62,8 +58,7 @@ def undecodable_workbooks(decoded: DataFrame) -> DataFrame:
 
 def workbook_content(sheet_rows: DataFrame, blobs: DataFrame, decoded: DataFrame) -> DataFrame:
     """Rows of every file: its decoded workbook bytes when it has any, else its
-    pre-decoded sheet rows. Copies of one spreadsheet row are kept here and
-    removed per sheet, after the sheet of interest is chosen.
+    pre-decoded sheet rows.
     """
     blob_ids = blobs.select("file_id")
     from_rows = sheet_rows.select(*ROW_COLUMNS).join(blob_ids, "file_id", "left_anti")

@@ -12,8 +12,8 @@ def test_broadcast_only_under_the_bound(spark):
     try:
         big = spark.range(1000).withColumnRenamed("id", "k")
         dim = spark.range(10).withColumnRenamed("id", "k")
-        small_join = big.join(bounded_broadcast(dim, max_rows=20), "k")
-        large_join = big.join(bounded_broadcast(dim, max_rows=5), "k")
+        small_join = big.join(bounded_broadcast(dim, max_bytes=200), "k")
+        large_join = big.join(bounded_broadcast(dim, max_bytes=20), "k")
         assert "BroadcastHashJoin" in _plan(small_join)
         assert "BroadcastHashJoin" not in _plan(large_join)
         assert small_join.count() == large_join.count() == 10
