@@ -4,7 +4,8 @@
    Any two similar sets share a signature.
 2. Rows sorted by signature link each set to the first one with the same
    signature. These stars grow with the number of sets, not of pairs, and all
-   sets with a common signature lie in one star.
+   sets with a common signature lie in one star. Stars that lie within an
+   earlier one are left out.
 3. The sets of a star meet in a prefix tree, which reports links that connect
    what its similar pairs connect. Large stars are cut into blocks, and every
    two blocks meet once.
@@ -51,6 +52,18 @@ def connected(links: DataFrame) -> DataFrame:
         labels = labels.drop("moved")
 
 
+def _without_covered_stars(pairs: DataFrame) -> DataFrame:
+    """(star, member) without the stars whose sets all lie in one earlier star.
+
+    A star's centre belongs to earlier stars when it shares signatures with
+    their centres. If the first of these holds every member too, all pairs meet
+    there, or in the star that covers it in turn.
+    """
+    earlier = pairs.groupBy(F.col("member").alias("star")).agg(F.min("star").alias("cover"))
+    own = pairs.join(earlier, "star", "left").join(pairs.toDF("cover", "member"), ["cover", "member"], "left_anti")
+    return stage_table(pairs.join(own.select("star").distinct(), "star", "left_semi"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: key, n_shingles and component_id.
 
@@ -95,23 +108,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     pairs = marks.mapInArrow(stars, "centre bigint, row bigint").distinct()
     set_of = texts.select("row", "set_name").join(sets.select("set_name", "set_id"), "set_name").select("row", "set_id")
     pairs = pairs.join(set_of.toDF("row", "member"), "row").join(set_of.toDF("centre", "star"), "centre").filter("member != star").select("star", "member").distinct()
-    pairs = stage_table(pairs)
+    pairs = _without_covered_stars(stage_table(pairs))
     members = pairs.union(pairs.select("star", F.col("star").alias("member"))).distinct().join(sets.withColumnRenamed("set_id", "member"), "member")
 
     # Every two blocks of a star meet; nearly all stars are one block.
     before = F.sum("n").over(Window.partitionBy("star").orderBy("member")) - F.col("n")
     dealt = members.withColumn("block", F.floor(before / BLOCK_SHINGLES)).withColumn("last", F.max("block").over(Window.partitionBy("star")))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("last")))
-    dealt = stage_table(dealt.select("star", "member", "set_name", "holder", "block", other.alias("other")))
-    dealt = dealt.select("star", "member", "set_name", "holder", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-
-    holders = dealt.select(F.col("holder")).distinct()
-    needed = rows.join(holders, rows["row_id"].eqNullSafe(holders["holder"]), "left_semi")
+    dealt = dealt.select("star", "member", "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("last"))).alias("other"))
+    dealt = stage_table(dealt.select("star", "member", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {_name(s): s.tobytes() for s in shingle_sets(batch.column(0), size)}
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(found.values(), pa.binary())], names=["set_name", "shingles"])
+            _, first, again = np.unique(batch.column(1).to_numpy(), return_index=True, return_inverse=True)
+            found = pa.array([x.tobytes() for x in shingle_sets(batch.column(4).take(pa.array(first)), size)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], found.take(pa.array(again))], names=["star", "member", "one", "two", "shingles"])
 
     def linked(table: pa.Table) -> pa.Table:
         found = dict(zip(table.column("member").to_pylist(), table.column("shingles").to_pylist()))
@@ -119,8 +129,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
         links = similar_groups([np.frombuffer(x, np.uint64) for x in found.values()], percent)
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
-    shingles = needed.select("body").mapInArrow(contents, "set_name binary, shingles binary")
-    met = shingles.join(dealt.drop("holder"), "set_name").groupBy("star", "one", "two").applyInArrow(linked, "a bigint, b bigint")
+    # A set's id is the number of the first row that has it.
+    texts_met = dealt.join(rows.select(F.col("row").alias("member"), "body"), "member").select("star", "member", "one", "two", "body")
+    shingles = texts_met.mapInArrow(contents, "star bigint, member bigint, one bigint, two bigint, shingles binary")
+    met = shingles.groupBy("star", "one", "two").applyInArrow(linked, "a bigint, b bigint")
     labels = connected(stage_table(met))
 
     grouped = sets.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
