@@ -44,7 +44,7 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = split_words(batch.column(0))[2]
+            words = split_words(batch.column(1))[2]
             order = pc.array_sort_indices(words)  # neighbours share beginnings, which compresses well
             block = pa.array(np.full(len(words), _block_name(words)))
             yield pa.RecordBatch.from_arrays([block, order.cast(pa.int32()), words.take(order)], names=["block", "number", "word"])
@@ -84,7 +84,8 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
         found = [b"".join([ids[i] for i in numbers_in(packed).tolist()]) for packed in texts.column("numbers").to_pylist()]
         return pa.table({key: texts.column("row_id"), "ids": pa.array(found, pa.binary())})
 
-    words = rows.select("body").mapInArrow(distinct_words, "block bigint, number int, word string")
+    # Both passes take the same columns: Spark also ends a batch by its bytes, and blocks must be cut alike.
+    words = rows.mapInArrow(distinct_words, "block bigint, number int, word string")
     table = words.repartition("word").sortWithinPartitions("word").mapInArrow(encoded, "block bigint, ids binary")
     texts = rows.mapInArrow(numbered, f"block bigint, row_id {key_type}, numbers binary")
     return texts.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(in_place, f"`{key}` {key_type}, ids binary")

@@ -49,6 +49,18 @@ def test_word_table_equals_the_library(spark, vocabulary, library):
         assert found[i].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_word_table_takes_partitions_above_the_byte_limit_of_a_batch(spark, vocabulary, library):
+    texts = [f"w{i} " * (i % 37) for i in range(3000)]  # ids make up part of the bytes
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20000")
+    try:
+        found = {r.doc_id: _ids(r.ids) for r in word_table.encode(documents(spark, texts).coalesce(1), vocabulary).collect()}
+    finally:
+        spark.conf.set(limit, before)
+    assert found == {i: library.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+
 def test_packed_words_round_trip():
     rng = np.random.default_rng(5)
     cases = [np.empty(0, np.uint64), np.array([0]), np.array([2**64 - 1, 0, 2**60, 2**60 - 1, 2**63, 2**61], np.uint64), np.zeros(1000)]
