@@ -14,6 +14,8 @@ than other text.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -37,7 +39,7 @@ GENERATORS = {
 }
 KINDS = [*BASE, *GENERATORS]
 CONTEXT = 40  # code points on either side that the trees look at
-EXAMPLES = 5_000  # labelled matches the trees learn from, chosen by hash
+EXAMPLES = 700  # labelled matches of each kind and label that the trees learn from, chosen by hash
 LEAST_OF_EACH = 25
 PRECISION = 0.98
 
@@ -104,29 +106,39 @@ def _features() -> list[Column]:
 
 
 def accepted(found: DataFrame) -> DataFrame | None:
-    """The generators' candidates that the trees select; None where there is too little to learn from."""
+    """The generators' candidates that the trees select; None, with a warning, where there is too little to learn from.
+
+    Valid and failed matches weigh the same in total, however rare one of them
+    is: a source full of bare numbers says nothing about the candidates.
+    """
     base = found.filter(F.col("kind").isin(*BASE)).withColumn("label", _valid(F.col("kind"), F.col("span")).cast("double"))
     # Part of a valid span may fail as another kind; that is no counterexample.
     valid = base.filter("label = 1").select(F.col("row").alias("in_row"), F.col("start").alias("from"), F.col("end").alias("upto"))
     inside = (F.col("row") == F.col("in_row")) & (F.col("start") < F.col("upto")) & (F.col("end") > F.col("from"))
     known = base.filter("label = 1").unionByName(base.filter("label = 0").join(valid, inside, "left_anti"))
-    order = F.xxhash64("row", "kind", "start")
-    examples = stage_table(known.select("label", order.alias("drawn"), *_features()).orderBy("drawn").limit(EXAMPLES))
+    nth = F.row_number().over(Window.partitionBy("kind", "label").orderBy("drawn"))
+    drawn = known.withColumn("drawn", F.xxhash64("row", "kind", "start")).withColumn("nth", nth).filter(F.col("nth") <= EXAMPLES)
+    examples = stage_table(drawn.select("label", "drawn", *_features()))
     classes = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
-    if min(classes.get(0.0, 0), classes.get(1.0, 0)) < LEAST_OF_EACH:
+    failed, passed = classes.get(0.0, 0), classes.get(1.0, 0)
+    if min(failed, passed) < LEAST_OF_EACH:
+        warnings.warn(f"only checked formats are searched: {passed} valid and {failed} failed matches are too few to judge others by", stacklevel=2)
         return None
+    examples = examples.withColumn("weight", F.when(F.col("label") == 1, 1 / passed).otherwise(1 / failed) * ((passed + failed) / 2))
     names = [c for c in examples.columns if c.startswith("f_")]
     vector = VectorAssembler(inputCols=names, outputCol="features")
     held_out = F.pmod("drawn", F.lit(3)) == 0
-    trees = GBTClassifier(maxIter=15, maxDepth=3, seed=1).fit(vector.transform(examples.filter(~held_out)))
+    trees = GBTClassifier(maxIter=15, maxDepth=3, seed=1, weightCol="weight").fit(vector.transform(examples.filter(~held_out)))
     score = lambda rows: trees.transform(vector.transform(rows)).withColumn("score", vector_to_array("probability")[1])
 
     # The lowest score from which on the held-out examples are precise enough.
     ranked = Window.orderBy(F.desc("percent"))
-    steps = score(examples.filter(held_out)).groupBy(F.floor(F.col("score") * 100).alias("percent")).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right"))
-    precise = steps.select("percent", F.sum("n").over(ranked).alias("n"), F.sum("right").over(ranked).alias("right"))
-    least = precise.filter((F.col("n") >= LEAST_OF_EACH) & (F.col("right") >= PRECISION * F.col("n"))).agg(F.min("percent")).first()[0]
+    sums = {"n": F.count(F.lit(1)), "all": F.sum("weight"), "right": F.sum(F.col("weight") * F.col("label"))}
+    steps = score(examples.filter(held_out)).groupBy(F.floor(F.col("score") * 100).alias("percent")).agg(*[total.alias(k) for k, total in sums.items()])
+    precise = steps.select("percent", *[F.sum(k).over(ranked).alias(k) for k in sums])
+    least = precise.filter((F.col("n") >= LEAST_OF_EACH) & (F.col("right") >= PRECISION * F.col("all"))).agg(F.min("percent")).first()[0]
     if least is None:
+        warnings.warn("only checked formats are searched: no score separates valid from failed matches well enough", stacklevel=2)
         return None
     candidates = found.filter(F.col("kind").isin(*GENERATORS)).select("row", "kind", "start", "end", *_features())
     return score(candidates).filter(F.col("score") * 100 >= least).select("row", "kind", "start", "end")

@@ -78,6 +78,18 @@ def test_trees_add_what_looks_like_confirmed_data(spark):
     assert not any(found[i].spans for i in range(400, 800))
 
 
+def test_trees_learn_from_rare_valid_matches_among_many_bare_numbers(spark):
+    """One source of number tables must not crowd out the examples of all others."""
+    rng = random.Random(2)
+    phone = lambda n: "+" + "".join(rng.choice("123456789") for _ in range(n))
+    texts = [f"please call my phone {phone(11)} today" for _ in range(300)]
+    texts += [" ".join(str(rng.randint(10, 99_999)) + ";" for _ in range(200)) for _ in range(400)]
+    texts += ["please call my phone 555.010.9999 today"]
+    found = {r.doc_id: r.spans for r in pii.find(documents(spark, texts)).collect()}
+    assert found[700] == "number:21:33"
+    assert not any(found[i] for i in range(300, 700))
+
+
 def test_odd_and_empty_tables(spark):
     odd = odd_documents(spark)
     assert pii.find(odd).count() == odd.count()
