@@ -4,7 +4,8 @@ Each stage takes what the one before it kept, written as Parquet and read
 again, so a lost executor or a failed stage costs no more than that stage.
 Documents that fail the quality rules go first, then exact copies and near
 copies; personal data in what is left is blanked, and the last stage assigns
-every document its place in the training sequences.
+every document its place in the training sequences. Rows are judged one by one:
+documents without an id, or with one that others have too, don't share a verdict.
 """
 
 from __future__ import annotations
@@ -15,25 +16,29 @@ from ledgerloom.llm import pii, quality
 from ledgerloom.llm.jobs import SEQUENCE_LENGTHS, new_digest_index, word_vocabulary
 from ledgerloom.llm.ngram_join import near_duplicates
 from ledgerloom.llm.packing import pack
-from ledgerloom.llm.text import without
+from ledgerloom.llm.text import with_places, without
 from ledgerloom.llm.tokens import token_counts
 from ledgerloom.storage import stage_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
-    return without(docs, stage_table(quality.judge(docs).filter("NOT kept").select("doc_id")))
+    rows = with_places(docs)
+    return without(rows, stage_table(quality.judge(rows, key="row_place").filter("NOT kept").select("row_place")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text, white space aside: that with the smallest id."""
-    return without(docs, stage_table(new_digest_index(spark).deduplicate(docs).filter("NOT kept").select("doc_id")))
+    """One row of each text, white space aside: that with the smallest id."""
+    rows = with_places(docs)
+    index = new_digest_index(spark, dict(rows.dtypes)["row_place"])
+    return without(rows, stage_table(index.deduplicate(rows, key="row_place").filter("NOT kept").select("row_place")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    groups = near_duplicates(docs, size=5, percent=80)
-    return without(docs, stage_table(groups.filter("doc_id != component_id").select("doc_id")))
+    """One row of each group that shares four fifths of its five-word shingles."""
+    rows = with_places(docs)
+    groups = near_duplicates(rows, size=5, percent=80, key="row_place")
+    return without(rows, stage_table(groups.filter("row_place != component_id").select("row_place")))
 
 
 def blank_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ empty one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +26,26 @@ def words(text: Column) -> Column:
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, SPACE_RUN))
 
 
-def without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose ``key`` is not in the one-column table ``ids``.
+def with_places(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` with ``row_place``, a key that no two rows share; rows without a ``key`` come last in its order.
 
-    A staged ``ids`` table has a known size: it is broadcast when small and
-    joined by a shuffle when not. Nulls are compared as values.
+    Stored rows are told apart by their file and their number in it, which every
+    read gives alike; other tables must give the same rows in the same order.
     """
-    dropped = ids.toDF("dropped_key")
-    return docs.join(dropped, docs[key].eqNullSafe(dropped["dropped_key"]), "left_anti")
+    try:
+        stored = docs.select("*", F.xxhash64("_metadata.file_path").alias("place_file"), F.col("_metadata.row_index").alias("place_at"))
+    except AnalysisException:
+        stored = docs.select("*", F.lit(0).cast("bigint").alias("place_file"), F.monotonically_increasing_id().alias("place_at"))
+    place = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), F.col("place_file").alias("file"), F.col("place_at").alias("at"))
+    return stored.select(*[stored[c] for c in docs.columns], place.alias("row_place"))
+
+
+def without(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows of ``docs``, which has places, that the one-column table ``places`` doesn't name; ``row_place`` is left out.
+
+    A staged ``places`` table has a known size: it is broadcast when small and
+    joined by a shuffle when not.
+    """
+    dropped = places.select(F.col(places.columns[0])["file"].alias("dropped_file"), F.col(places.columns[0])["at"].alias("dropped_at"))
+    same = (docs["row_place"]["file"] == dropped["dropped_file"]) & (docs["row_place"]["at"] == dropped["dropped_at"])
+    return docs.join(dropped, same, "left_anti").drop("row_place")
