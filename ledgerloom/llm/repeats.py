@@ -7,6 +7,10 @@ the same anchor form a fragment. Equal fragments need no sorting, the first
 stays and the others are repeats. Of fragments that share an anchor but differ,
 as at the edges of a copied passage, the suffixes are sorted in shards; strings
 that share their first ``length`` bytes are then neighbours.
+
+A passage that much of the corpus quotes gives its anchor more such fragments
+than a shard can hold. These are cut further, into their single strings, which
+are equal or not and again need no sorting of suffixes.
 """
 
 from __future__ import annotations
@@ -25,17 +29,30 @@ from ledgerloom.storage import stage_table
 
 SLICE_BYTES = 1 << 19
 SHARD_BYTES = 1 << 22
+CROWD = 1 << 14  # fragments of one anchor from which on they are cut into strings
+PIECES = 1 << 12
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse for 64-bit products
 
 
+def _rolling(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``sums`` and ``undo``: ``(sums[b] - sums[a]) * undo[a]`` depends on the bytes from a to b only."""
+    n = len(data)
+    powers = np.cumprod(np.full(n + 1, BASE, np.uint64))
+    undo = np.cumprod(np.full(n + 1, np.uint64(pow(BASE, -1, 1 << 64))))
+    return np.concatenate([[np.uint64(0)], np.cumsum(mixed(data.astype(np.uint64) + np.uint64(1)) * powers[:n])]), undo
+
+
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each string of ``length`` bytes in ``data``."""
+    sums, undo = _rolling(data)
+    return mixed((sums[length:] - sums[:-length]) * undo[:-length]).view(np.int64)
+
+
 def fragments(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Fragments of texts that lie one after the other in ``data``: text, start in it, strings, anchor and content."""
     gram = max(length // 3, 1)
     window, n = length - gram + 1, len(data)
-    inverse = np.uint64(pow(BASE, -1, 1 << 64))
-    powers = np.cumprod(np.full(n + 1, BASE, np.uint64))
-    undo = np.cumprod(np.full(n + 1, inverse, np.uint64))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(data.astype(np.uint64) + np.uint64(1)) * powers[:n])])
+    sums, undo = _rolling(data)
     grams = mixed((sums[gram:] - sums[: n + 1 - gram]) * undo[: n + 1 - gram])
 
     bits = np.uint64(n.bit_length())
@@ -145,6 +162,20 @@ def without_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", tex
             own = [c.take(pa.array(doc)) for c in batch.columns[:2]]
             yield pa.RecordBatch.from_arrays([*own, start, anchor, pa.array(cuts, pa.binary())], names=["row_id", "tag", "start", "anchor", "piece"])
 
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in pieces(batches):
+            for at in range(0, len(whole), PIECES):
+                part = whole.slice(at, PIECES)
+                cuts = part.column(4).to_pylist()
+                sizes = np.array([len(c) for c in cuts])
+                count = sizes - length + 1
+                piece = np.repeat(np.arange(len(cuts)), count)
+                within = np.arange(len(piece)) - (np.cumsum(count) - count)[piece]
+                content = string_hashes(np.frombuffer(b"".join(cuts), np.uint8), length)[(np.cumsum(sizes) - sizes)[piece] + within]
+                row_id, tag, start, anchor = (c.take(pa.array(piece)) for c in part.columns[:4])
+                columns = [row_id, tag, pa.array((start.to_numpy() + within).astype(np.int32)), pa.array(np.ones(len(piece), np.int32)), anchor, pa.array(content)]
+                yield pa.RecordBatch.from_arrays(columns, names=["row_id", "tag", "start", "count", "anchor", "content"])
+
     def sorted_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
 
@@ -166,12 +197,22 @@ def without_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", tex
         if held is not None and len(held):
             yield from repeats(held).to_batches()
 
-    listed = F.collect_list(F.struct("start", "count", "anchor")).alias("places")
-    unsure = found.filter("anchor IS NOT NULL").groupBy(F.col("row_id").alias("of_row"), F.col("tag").alias("of_tag")).agg(listed)
-    with_text = texts_with(stage_table(unsure)).filter("places IS NOT NULL").dropDuplicates(["row_id", "tag"])
-    cuts = with_text.mapInArrow(pieces, f"row_id {key_type}, tag bigint, start int, anchor bigint, piece binary")
+    def with_text(unsure: DataFrame) -> DataFrame:
+        listed = F.collect_list(F.struct("start", "count", "anchor")).alias("places")
+        places = stage_table(unsure.groupBy(F.col("row_id").alias("of_row"), F.col("tag").alias("of_tag")).agg(listed))
+        return texts_with(places).filter("places IS NOT NULL").dropDuplicates(["row_id", "tag"])
+
+    unsure = found.filter("anchor IS NOT NULL")
+    crowded = stage_table(unsure.groupBy("anchor").count().filter(F.col("count") > CROWD).select("anchor"))
+    repeated = found.filter("anchor IS NULL").drop("anchor")
+    if not crowded.isEmpty():
+        single = with_text(unsure.join(crowded, "anchor", "left_semi")).mapInArrow(strings, f"{place}, anchor bigint, content bigint")
+        met = single.repartition("anchor", "content").sortWithinPartitions("anchor", "content", "row_id", "tag", "start")
+        repeated = repeated.union(met.mapInArrow(compared, f"{place}, anchor bigint").filter("anchor IS NULL").drop("anchor"))
+        unsure = unsure.join(crowded, "anchor", "left_anti")
+    cuts = with_text(unsure).mapInArrow(pieces, f"row_id {key_type}, tag bigint, start int, anchor bigint, piece binary")
     ordered = cuts.repartition("anchor").sortWithinPartitions("anchor", "row_id", "tag", "start")
-    repeated = found.filter("anchor IS NULL").drop("anchor").union(ordered.mapInArrow(sorted_shards, place))
+    repeated = repeated.union(ordered.mapInArrow(sorted_shards, place))
     ranges = repeated.groupBy(F.col("row_id").alias("of_row"), F.col("tag").alias("of_tag")).agg(F.sort_array(F.collect_list(F.struct("start", "count"))).alias("places"))
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,6 +56,24 @@ def test_repeats_equal_a_plain_search(spark, length, seed):
         assert found[i] == want, texts[i]
 
 
+def test_shards_stay_small_when_all_texts_quote_one_passage(spark, monkeypatch):
+    """All quotes share their first anchor but differ around it, some of them alike."""
+    monkeypatch.setattr(repeats, "CROWD", 5, raising=False)
+    sort = repeats.repeated_runs
+
+    def sort_few(pieces, length):
+        assert len(pieces) < 200, "a shard holds the quotes of half the texts"
+        return sort(pieces, length)
+
+    monkeypatch.setattr(repeats, "repeated_runs", sort_few)
+    rng = random.Random(5)
+    noise = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, befores = noise(300), [noise(rng.randint(20, 90)) for _ in range(40)]
+    texts = [noise(50) + rng.choice(befores)[rng.randrange(9) :] + passage + noise(40) for _ in range(400)]
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.without_repeats(documents(spark, texts), 100).collect()}
+    assert [found[i] for i in range(400)] == _kept(texts, 100)
+
+
 def test_odd_and_empty_tables(spark):
     odd = odd_documents(spark)
     assert repeats.without_repeats(odd).count() == odd.count()
