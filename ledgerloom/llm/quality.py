@@ -3,8 +3,9 @@
 Fixed cutoffs suit one corpus and fail the next: a symbol share that is junk
 in prose is normal in a source of tables. Here every rule compares a document
 with its peers. Quantile sketches of each measure are built per language and
-source in one mergeable aggregate, merged per language for sources with too
-few documents, and the fences read off them are joined back to the documents.
+source in one mergeable aggregate and merged per language. The fewer documents
+a source has, the more its language counts in the fences read off both, which
+are joined back to the documents.
 Two absolute rules come first: very short texts and texts that mostly repeat
 themselves are rejected whatever their peers look like.
 """
@@ -25,6 +26,7 @@ RULES = {
     "repeated_word_share": (None, 0.4),
 }
 SPREADS = 6.0
+LANGUAGE_PEERS = 10  # the language counts as much as so many documents of the source
 
 
 def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -79,12 +81,13 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def fences(counts: DataFrame, min_peers: int = 200) -> DataFrame:
+def fences(counts: DataFrame, language_peers: int = LANGUAGE_PEERS) -> DataFrame:
     """Per language and source, the lowest and highest accepted value of each measure.
 
     A fence lies ``SPREADS`` half-spreads (median to quartile) from the median,
-    and at least the rule's slack from it. Sources with fewer than
-    ``min_peers`` documents take the fences of their language.
+    and at least the rule's slack from it. Median and quartiles are means of the
+    source's and its language's, which weighs as much as ``language_peers``
+    documents of the source.
     """
     measures = _measures()
     sketches = counts.groupBy("language", "origin").agg(
@@ -93,9 +96,10 @@ def fences(counts: DataFrame, min_peers: int = 200) -> DataFrame:
     languages = sketches.groupBy(F.col("language").alias("of")).agg(*[F.kll_merge_agg_double(k).alias(f"{k}_all") for k in measures])
     both = sketches.join(languages, F.col("language").eqNullSafe(F.col("of")))
     out = [F.col("language").alias("fence_language"), F.col("origin").alias("fence_origin")]
+    own = F.col("peers") / (F.col("peers") + language_peers)
     for name, (below, above) in RULES.items():
-        sketch = F.when(F.col("peers") < min_peers, F.col(f"{name}_all")).otherwise(F.col(name))
-        q1, q2, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        at = lambda sketch, q: F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q))
+        q1, q2, q3 = (own * at(name, q) + (1 - own) * at(f"{name}_all", q) for q in (0.25, 0.5, 0.75))
         if below is not None:
             out.append((q2 - F.greatest(SPREADS * (q2 - q1), F.lit(below))).alias(f"{name}_low"))
         out.append((q2 + F.greatest(SPREADS * (q3 - q2), F.lit(above))).alias(f"{name}_high"))

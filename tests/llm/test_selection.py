@@ -69,6 +69,16 @@ def test_rules_follow_the_source(spark):
     assert [(r.doc_id, r.failed_rules) for r in found if not r.kept] == [(250, ["symbol_share"])]
 
 
+def test_fences_move_smoothly_with_the_size_of_a_source(spark):
+    """Twelve symbols in a hundred characters are normal in the tables sources, whose language is mostly prose."""
+    sizes = {"prose": 2000, "t40": 40, "t199": 199, "t200": 200}
+    rows = [("en", name, 60, 300, 0 if name == "prose" else 36, 1, 0, 0) for name, n in sizes.items() for _ in range(n)]
+    counts = spark.createDataFrame(rows, "language string, origin string, n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long")
+    high = {r.fence_origin: r.symbol_share_high for r in quality.fences(counts).collect()}
+    assert abs(high["t200"] - high["t199"]) < 0.001
+    assert high["prose"] < 0.12 < high["t40"] < high["t199"]
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 500])
 def test_ring_balances_rows_and_numbers_them_without_gaps(spark, n):
     texts = [("é" * (i % 5)) or None for i in range(n)]
