@@ -61,9 +61,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, cleaned: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` table of ``sf_dir``.
+
+    ``cleaned`` names a new folder for the redacted documents, whose tokens the
+    places in the result refer to.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         docs = stage_table(stage(spark, docs, sf_dir))
-    return docs
+    if cleaned:
+        docs.write.parquet(cleaned)
+    return stage_table(STAGES[-1][1](spark, docs, sf_dir))

@@ -40,3 +40,13 @@ def test_rows_without_an_own_id_are_judged_one_by_one(spark, scratch):
     assert left[1] == sorted([*unlike, *rows[7:]], key=str)
     assert len(left[2]) == 4 and set(unlike) < set(left[2])
     assert {i for i, _ in left[2]} == {None, 1, 2, 3}
+
+
+def test_cleaned_documents_are_written_where_the_caller_says(spark, scratch):
+    """The address is made up for the test."""
+    text = " ".join(f"word{i}x" for i in range(80)) + " a@b.cd"
+    spark.createDataFrame([(1, text, "en", "web", None), (2, "short", "en", "web", None)], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    places = corpus_pipeline.run(spark, str(scratch), f"{scratch}/cleaned").collect()
+    cleaned = spark.read.parquet(f"{scratch}/cleaned").collect()
+    assert [r.doc_id for r in places] == [r.doc_id for r in cleaned] == [1]
+    assert cleaned[0].text == text.replace("a@b.cd", "[EMAIL]")
