@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import packing, pii, quality, ring, token_files, warc, word_table
 from ledgerloom.llm.digest_index import DigestIndex
+from ledgerloom.llm.hard_negatives import hard_negatives
 from ledgerloom.llm.ngram_join import near_duplicates
 from ledgerloom.llm.repeats import without_repeats
 from ledgerloom.llm.tokens import token_counts
+from ledgerloom.llm.vectors import in_steps
+from ledgerloom.llm.whitening import whiten
 from ledgerloom.storage import work_dir
 
 SEQUENCE_LENGTHS = [1024, 2048, 4096, 8192]
@@ -100,3 +103,15 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without the 100-byte strings that occur earlier in the corpus."""
     kept = without_repeats(_table(spark, folder, "documents"), length=100)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, fitted to the distinct vectors in steps of 1/64."""
+    return whiten(_table(spark, folder, "embeddings").select("vec_id", in_steps(F.col("embedding"), 64, 1_000_000).alias("embedding")))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh row counts under a wrong label, as noisy labels are usual."""
+    rows = _table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.select("vec_id", label.alias("label"), in_steps(F.col("embedding"), 256).alias("embedding")), F.col("vec_id") % 50 == 0)
