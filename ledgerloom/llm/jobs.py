@@ -14,6 +14,7 @@ from ledgerloom.llm.hard_negatives import hard_negatives
 from ledgerloom.llm.ngram_join import near_duplicates
 from ledgerloom.llm.repeats import without_repeats
 from ledgerloom.llm.tokens import token_counts
+from ledgerloom.llm.toxicity import score_toxicity
 from ledgerloom.llm.vectors import in_steps
 from ledgerloom.llm.whitening import whiten
 from ledgerloom.storage import work_dir
@@ -115,3 +116,10 @@ def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
     rows = _table(spark, folder, "embeddings")
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives(rows.select("vec_id", label.alias("label"), in_steps(F.col("embedding"), 256).alias("embedding")), F.col("vec_id") % 50 == 0)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is never learnt from, so that it can judge the scores."""
+    fifth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    scored = score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"), learn=fifth > 1, check=fifth == 1)
+    return scored.select("doc_id", F.coalesce(fifth == 0, F.lit(False)).alias("held_out"), "score", "predicted")
