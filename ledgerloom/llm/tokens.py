@@ -10,6 +10,7 @@ bounded number of words between batches.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from array import array
 from collections.abc import Iterator
@@ -45,6 +46,16 @@ def _known_words(path: str) -> dict[str, bytes]:
     return {}
 
 
+def encoded_words(path: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of distinct words in a row, and how many each word has; nothing is remembered."""
+    ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        found = [e.ids for e in tokenizer(path).encode_batch_fast(words.slice(at, WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)]
+        counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32, counts[-1].sum()))
+    return np.concatenate(ids), np.concatenate(counts)
+
+
 def word_ids(path: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words in a row, and how many each word has."""
     known, texts = _known_words(path), words.to_pylist()

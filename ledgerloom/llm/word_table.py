@@ -19,12 +19,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.packed import packed, unpacked
 from ledgerloom.llm.text import whole_text
-from ledgerloom.llm.tokens import gather, split_words, tokenizer, word_ids
+from ledgerloom.llm.tokens import encoded_words, gather, slices, split_words, tokenizer
 
 
 def _block_name(words: pa.Array) -> int:
@@ -50,38 +50,38 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
             yield pa.RecordBatch.from_arrays([block, order.cast(pa.int32()), words.take(order)], names=["block", "number", "word"])
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             offsets, numbers, words = split_words(batch.column(1))
-            numbers = numbers.astype("<i4")
-            packed = [pack.compress(numbers[a:b].reshape(-1, 1).view(np.uint8).T.tobytes()) for a, b in zip(offsets[:-1], offsets[1:])]
-            block = pa.array(np.full(len(packed), _block_name(words)))
-            yield pa.RecordBatch.from_arrays([block, batch.column(0), pa.array(packed, pa.binary())], names=["block", "row_id", "numbers"])
+            texts = [packed(numbers[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+            block = pa.array(np.full(len(texts), _block_name(words)))
+            yield pa.RecordBatch.from_arrays([block, batch.column(0), pa.array(texts, pa.binary())], names=["block", "row_id", "numbers"])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:  # sorted by word: equal words are neighbours
             words = batch.column(2).dictionary_encode()
-            ids, counts = word_ids(vocabulary, words.dictionary)
-            found, block = words.indices.to_numpy(), batch.column(0).to_numpy()
-            names, packed = np.unique(block), []
-            for name in names:  # what goes back to one block travels as one row
-                own = np.flatnonzero(block == name)
-                parts = [batch.column(1).to_numpy()[own], counts[found[own]], gather(ids, counts, found[own])]
-                packed.append(pack.compress(np.concatenate([[len(own)], *parts]).astype("<u4").reshape(-1, 1).view(np.uint8).T.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(packed, pa.binary())], names=["block", "ids"])
+            ids, counts = encoded_words(vocabulary, words.dictionary)
+            number, found, block = batch.column(1).to_numpy(), words.indices.to_numpy(), batch.column(0).to_numpy()
+            order = np.argsort(block, kind="stable")
+            names, starts = np.unique(block[order], return_index=True)
+            replies = []  # what goes back to one block travels as one row
+            for own in np.split(order, starts[1:]):
+                replies.append(packed(np.concatenate([[len(own)], number[own], counts[found[own]], gather(ids, counts, found[own])])))
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(replies, pa.binary())], names=["block", "ids"])
 
     def in_place(texts: pa.Table, words: pa.Table) -> pa.Table:
-        unpack = zstandard.ZstdDecompressor()
-        numbers_in = lambda packed: np.frombuffer(unpack.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+        replies = [unpacked(data) for data in words.column("ids").to_pylist()]
+        part = lambda a, b: np.concatenate([r[1 + a * int(r[0]) : 1 + b * int(r[0]) if b else None] for r in replies] or [np.empty(0, "<u4")])
+        sent, counts, ids = part(0, 1), part(1, 2).astype(np.int64), part(2, 0)
         # Equal blocks send equal words, so a word may come several times with the same ids.
-        ids = {}
-        for packed in words.column("ids").to_pylist():
-            sent = numbers_in(packed)
-            n, data = int(sent[0]), sent[1 + 2 * int(sent[0]) :].tobytes()
-            ends = np.concatenate([[0], np.cumsum(sent[1 + n : 1 + 2 * n], dtype=np.int64)]) * 4
-            ids.update(zip(sent[1 : 1 + n].tolist(), [data[a:b] for a, b in zip(ends[:-1], ends[1:])]))
-        found = [b"".join([ids[i] for i in numbers_in(packed).tolist()]) for packed in texts.column("numbers").to_pylist()]
+        place = np.zeros(int(sent.max(initial=0)) + 1, np.int64)
+        place[sent] = np.arange(len(sent))
+        numbers, found = [unpacked(data) for data in texts.column("numbers").to_pylist()], []
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in numbers], dtype=np.int64)])
+        for a, b in slices(offsets):
+            mine = place[np.concatenate(numbers[a:b])]
+            data = gather(ids, counts, mine).astype("<u4").tobytes()
+            ends = np.concatenate([[0], np.cumsum(counts[mine])])[offsets[a : b + 1] - offsets[a]] * 4
+            found += [data[x:y] for x, y in zip(ends[:-1], ends[1:])]
         return pa.table({key: texts.column("row_id"), "ids": pa.array(found, pa.binary())})
 
     # Both passes take the same columns: Spark also ends a batch by its bytes, and blocks must be cut alike.
