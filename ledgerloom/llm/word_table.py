@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.packed import packed, unpacked
 from ledgerloom.llm.text import whole_text
-from ledgerloom.llm.tokens import encoded_words, gather, slices, split_words, tokenizer
+from ledgerloom.llm.tokens import encoded_words, gather, split_words, tokenizer
+
+TEXTS_AT_ONCE = 64
 
 
 def _block_name(words: pa.Array) -> int:
@@ -75,14 +77,15 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
         # Equal blocks send equal words, so a word may come several times with the same ids.
         place = np.zeros(int(sent.max(initial=0)) + 1, np.int64)
         place[sent] = np.arange(len(sent))
-        numbers, found = [unpacked(data) for data in texts.column("numbers").to_pylist()], []
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in numbers], dtype=np.int64)])
-        for a, b in slices(offsets):
-            mine = place[np.concatenate(numbers[a:b])]
-            data = gather(ids, counts, mine).astype("<u4").tobytes()
-            ends = np.concatenate([[0], np.cumsum(counts[mine])])[offsets[a : b + 1] - offsets[a]] * 4
-            found += [data[x:y] for x, y in zip(ends[:-1], ends[1:])]
-        return pa.table({key: texts.column("row_id"), "ids": pa.array(found, pa.binary())})
+        lengths, found = [np.zeros(1, np.int64)], [np.empty(0, np.uint32)]
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            numbers = [unpacked(data) for data in texts.column("numbers").slice(at, TEXTS_AT_ONCE).to_pylist()]
+            mine = place[np.concatenate(numbers)]
+            found.append(gather(ids, counts, mine).astype("<u4"))
+            lengths.append(np.diff(np.concatenate([[0], np.cumsum(counts[mine])])[np.cumsum([0, *map(len, numbers)])]))
+        ends = (np.cumsum(np.concatenate(lengths)) * 4).astype(np.int32)
+        found = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(found))])
+        return pa.table({key: texts.column("row_id"), "ids": found})
 
     # Both passes take the same columns: Spark also ends a batch by its bytes, and blocks must be cut alike.
     words = rows.mapInArrow(distinct_words, "block bigint, number int, word string")
@@ -94,7 +97,8 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
 @functools.cache
 def _pieces(vocabulary: str) -> pa.Array:
     """The piece of each id; null for ids that the vocabulary leaves out."""
-    return pa.array([tokenizer(vocabulary).id_to_token(i) for i in range(max(tokenizer(vocabulary).get_vocab().values()) + 1)], pa.string())
+    words = tokenizer.__wrapped__(vocabulary)  # not kept: workers that decode need the pieces only
+    return pa.array([words.id_to_token(i) for i in range(max(words.get_vocab().values()) + 1)], pa.string())
 
 
 def decode(encoded: DataFrame, vocabulary: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
