@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,24 @@ TEXTS_AT_ONCE = 64
 
 def _block_name(words: pa.Array) -> int:
     """Names a block by its distinct words in order, so that a repeated task names it alike."""
-    return int.from_bytes(hashlib.blake2b("\n".join(words.to_pylist()).encode(), digest_size=8).digest(), signed=True)
+    ends = np.cumsum(pc.binary_length(words).to_numpy()).tobytes()
+    text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_buffer()
+    return int.from_bytes(hashlib.blake2b(text, digest_size=8, key=hashlib.blake2b(ends).digest()).digest(), signed=True)
+
+
+def _release() -> None:
+    """Hands back memory that the last block took: several workers wait side by side on an executor."""
+    pa.default_memory_pool().release_unused()
+
+
+def _one_by_one(change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield change(batch)
+            del batch
+            _release()
+
+    return changed
 
 
 def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -44,19 +61,17 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
     key_type = dict(docs.dtypes)[key]
     rows = docs.select(F.col(key).alias("row_id"), whole_text(F.col(text)).alias("body"))
 
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = split_words(batch.column(1))[2]
-            order = pc.array_sort_indices(words)  # neighbours share beginnings, which compresses well
-            block = pa.array(np.full(len(words), _block_name(words)))
-            yield pa.RecordBatch.from_arrays([block, order.cast(pa.int32()), words.take(order)], names=["block", "number", "word"])
+    def distinct_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = split_words(batch.column(1))[2]
+        order = pc.array_sort_indices(words)  # neighbours share beginnings, which compresses well
+        block = pa.array(np.full(len(words), _block_name(words)))
+        return pa.RecordBatch.from_arrays([block, order.cast(pa.int32()), words.take(order)], names=["block", "number", "word"])
 
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            offsets, numbers, words = split_words(batch.column(1))
-            texts = [packed(numbers[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-            block = pa.array(np.full(len(texts), _block_name(words)))
-            yield pa.RecordBatch.from_arrays([block, batch.column(0), pa.array(texts, pa.binary())], names=["block", "row_id", "numbers"])
+    def numbered(batch: pa.RecordBatch) -> pa.RecordBatch:
+        offsets, numbers, words = split_words(batch.column(1))
+        texts = [packed(numbers[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+        block = pa.array(np.full(len(texts), _block_name(words)))
+        return pa.RecordBatch.from_arrays([block, batch.column(0), pa.array(texts, pa.binary())], names=["block", "row_id", "numbers"])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:  # sorted by word: equal words are neighbours
@@ -71,6 +86,7 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(replies, pa.binary())], names=["block", "ids"])
 
     def in_place(texts: pa.Table, words: pa.Table) -> pa.Table:
+        _release()
         replies = [unpacked(data) for data in words.column("ids").to_pylist()]
         part = lambda a, b: np.concatenate([r[1 + a * int(r[0]) : 1 + b * int(r[0]) if b else None] for r in replies] or [np.empty(0, "<u4")])
         sent, counts, ids = part(0, 1), part(1, 2).astype(np.int64), part(2, 0)
@@ -88,9 +104,9 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
         return pa.table({key: texts.column("row_id"), "ids": found})
 
     # Both passes take the same columns: Spark also ends a batch by its bytes, and blocks must be cut alike.
-    words = rows.mapInArrow(distinct_words, "block bigint, number int, word string")
+    words = rows.mapInArrow(_one_by_one(distinct_words), "block bigint, number int, word string")
     table = words.repartition("word").sortWithinPartitions("word").mapInArrow(encoded, "block bigint, ids binary")
-    texts = rows.mapInArrow(numbered, f"block bigint, row_id {key_type}, numbers binary")
+    texts = rows.mapInArrow(_one_by_one(numbered), f"block bigint, row_id {key_type}, numbers binary")
     return texts.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(in_place, f"`{key}` {key_type}, ids binary")
 
 
@@ -115,6 +131,7 @@ def decode(encoded: DataFrame, vocabulary: str, key: str = "doc_id", ids: str =
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(vocabulary)
         for batch in batches:
+            _release()
             for at in range(0, len(batch), 256):
                 part, texts = batch.slice(at, 256), []
                 for data in part.column(1).to_pylist():
