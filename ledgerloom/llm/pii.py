@@ -14,8 +14,6 @@ than other text.
 
 from __future__ import annotations
 
-import warnings
-
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -23,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerloom.llm.text import whole_text
+from ledgerloom.llm.text import numbered, whole_text
 from ledgerloom.storage import stage_table
 
 BASE = {
@@ -36,12 +34,18 @@ GENERATORS = {
     "secret": r"(?i)(?:key|token|secret|password|passwd|pwd)[\"']?\s{0,3}[:=]\s{0,3}[\"']?[A-Za-z0-9_/+.=-]{8,}+",
     "number": r"(?<![0-9.-])[0-9]{2,4}[\x20.-][0-9]{2,4}[\x20.-][0-9]{3,4}(?![0-9])",
     "address": r"(?i)(?<![a-z0-9._-])[a-z0-9._-]++\x20?[(\[]at[)\]]\x20?[a-z0-9-]++\x20?[(\[]dot[)\]]\x20?[a-z]++",
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "ipv6": r"(?<![0-9A-Fa-f:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![0-9A-Fa-f:])",
+    "login": r"(?<![A-Za-z])[A-Za-z]{2,10}://[^\s:@/]{1,64}:[^\s:@/]{1,64}@[^\s/]++",
+    "street": r"(?<![0-9A-Za-z.,])[0-9]{1,5}\x20(?:[A-Z][a-z]++\x20){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd)(?![A-Za-z])",
 }
 KINDS = [*BASE, *GENERATORS]
+DRAWN_IN_PARTS = 64
 CONTEXT = 40  # code points on either side that the trees look at
 EXAMPLES = 700  # labelled matches of each kind and label that the trees learn from, chosen by hash
-LEAST_OF_EACH = 25
 PRECISION = 0.98
+USUAL = 50  # the threshold in percent without examples, which counts as much as
+ASSUMED = 25  # so many of them
 
 
 def _described(kind: str) -> Column:
@@ -105,43 +109,46 @@ def _features() -> list[Column]:
     ]
 
 
-def accepted(found: DataFrame) -> DataFrame | None:
-    """The generators' candidates that the trees select; None, with a warning, where there is too little to learn from.
+def accepted(found: DataFrame) -> DataFrame:
+    """The generators' candidates that the trees select.
 
     Valid and failed matches weigh the same in total, however rare one of them
-    is: a source full of bare numbers says nothing about the candidates.
+    is: a source full of bare numbers says nothing about the candidates. The
+    threshold moves from ``USUAL`` to the lowest precise one as examples increase.
+    Without examples of both labels nothing speaks against a candidate, and all are taken.
     """
+    candidates = found.filter(F.col("kind").isin(*GENERATORS))
     base = found.filter(F.col("kind").isin(*BASE)).withColumn("label", _valid(F.col("kind"), F.col("span")).cast("double"))
     # Part of a valid span may fail as another kind; that is no counterexample.
     valid = base.filter("label = 1").select(F.col("row").alias("in_row"), F.col("start").alias("from"), F.col("end").alias("upto"))
     inside = (F.col("row") == F.col("in_row")) & (F.col("start") < F.col("upto")) & (F.col("end") > F.col("from"))
     known = base.filter("label = 1").unionByName(base.filter("label = 0").join(valid, inside, "left_anti"))
-    nth = F.row_number().over(Window.partitionBy("kind", "label").orderBy("drawn"))
-    drawn = known.withColumn("drawn", F.xxhash64("row", "kind", "start")).withColumn("nth", nth).filter(F.col("nth") <= EXAMPLES)
-    examples = stage_table(drawn.select("label", "drawn", *_features()))
-    classes = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
-    failed, passed = classes.get(0.0, 0), classes.get(1.0, 0)
-    if min(failed, passed) < LEAST_OF_EACH:
-        warnings.warn(f"only checked formats are searched: {passed} valid and {failed} failed matches are too few to judge others by", stacklevel=2)
-        return None
+    # Each part of the rows first keeps its own first ones, so that no task draws from all matches of a kind.
+    drawn = known.withColumn("drawn", F.xxhash64("row", "kind", "start")).withColumn("part", F.pmod("drawn", F.lit(DRAWN_IN_PARTS)))
+    for among in (["kind", "label", "part"], ["kind", "label"]):
+        drawn = drawn.withColumn("nth", F.row_number().over(Window.partitionBy(*among).orderBy("drawn"))).filter(F.col("nth") <= EXAMPLES)
+    held_out = F.pmod("drawn", F.lit(3)) == 0
+    examples = stage_table(drawn.select("label", "drawn", held_out.alias("held_out"), *_features()))
+    counts = {(r["label"], r["held_out"]): r["count"] for r in examples.groupBy("label", "held_out").count().collect()}
+    failed, passed = (counts.get((label, False), 0) + counts.get((label, True), 0) for label in (0.0, 1.0))
+    if not (counts.get((0.0, False)) and counts.get((1.0, False))):
+        return candidates.select("row", "kind", "start", "end")
     examples = examples.withColumn("weight", F.when(F.col("label") == 1, 1 / passed).otherwise(1 / failed) * ((passed + failed) / 2))
     names = [c for c in examples.columns if c.startswith("f_")]
     vector = VectorAssembler(inputCols=names, outputCol="features")
-    held_out = F.pmod("drawn", F.lit(3)) == 0
-    trees = GBTClassifier(maxIter=15, maxDepth=3, seed=1, weightCol="weight").fit(vector.transform(examples.filter(~held_out)))
+    trees = GBTClassifier(maxIter=15, maxDepth=3, seed=1, weightCol="weight").fit(vector.transform(examples.filter("NOT held_out")))
     score = lambda rows: trees.transform(vector.transform(rows)).withColumn("score", vector_to_array("probability")[1])
 
-    # The lowest score from which on the held-out examples are precise enough.
-    ranked = Window.orderBy(F.desc("percent"))
-    sums = {"n": F.count(F.lit(1)), "all": F.sum("weight"), "right": F.sum(F.col("weight") * F.col("label"))}
-    steps = score(examples.filter(held_out)).groupBy(F.floor(F.col("score") * 100).alias("percent")).agg(*[total.alias(k) for k, total in sums.items()])
-    precise = steps.select("percent", *[F.sum(k).over(ranked).alias(k) for k in sums])
-    least = precise.filter((F.col("n") >= LEAST_OF_EACH) & (F.col("right") >= PRECISION * F.col("all"))).agg(F.min("percent")).first()[0]
-    if least is None:
-        warnings.warn("only checked formats are searched: no score separates valid from failed matches well enough", stacklevel=2)
-        return None
-    candidates = found.filter(F.col("kind").isin(*GENERATORS)).select("row", "kind", "start", "end", *_features())
-    return score(candidates).filter(F.col("score") * 100 >= least).select("row", "kind", "start", "end")
+    # The lowest score from which on the held-out examples, and the assumed ones, are precise enough.
+    percent = F.floor(F.col("score") * 100).cast("int").alias("percent")
+    steps = {r["percent"]: (r["all"], r["right"]) for r in score(examples.filter("held_out")).groupBy(percent).agg(F.sum("weight").alias("all"), F.sum(F.col("weight") * F.col("label")).alias("right")).collect()}
+    total, right, least = float(ASSUMED), float(ASSUMED), 100
+    for step in range(100, -1, -1):
+        weighed, valid_ones = steps.get(step, (0.0, 0.0))
+        total, right = total + weighed + ASSUMED * (step < USUAL) / USUAL, right + valid_ones
+        if right >= PRECISION * total:
+            least = step
+    return score(candidates.select("row", "kind", "start", "end", *_features())).filter(F.col("score") * 100 >= least).select("row", "kind", "start", "end")
 
 
 def _listed(spans: Column) -> Column:
@@ -156,7 +163,7 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     are written kind:start:end, ordered by kind and start, joined by commas. A
     null or empty text has none. Repeated rows are searched one by one.
     """
-    rows = numbered(docs.select(F.col(key).alias("row_id"), F.col(text).alias("body")))
+    rows = numbered(docs, "row_number").select(F.col("row_number").alias("row"), F.col(key).alias("row_id"), F.col(text).alias("body"))
     listed = spans_of(rows)
     of_kind = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     none = F.array().cast("array<struct<rank:int,start:bigint,end:bigint,kind:string>>")
@@ -168,18 +175,11 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     )
 
 
-def numbered(rows: DataFrame) -> DataFrame:
-    """``rows`` with a ``row`` number that tells repeated rows apart; reading stored tables again gives the same."""
-    return rows.withColumn("row", F.monotonically_increasing_id())
-
-
 def spans_of(rows: DataFrame) -> DataFrame:
     """For ``rows`` (row, body) with spans: row, its ``base`` spans and ``everything``, each in order."""
     found = stage_table(proposals(rows.select("row", whole_text(F.col("body")).alias("body"))))
     spans = found.filter(_valid(F.col("kind"), F.col("span"))).select("row", "kind", "start", "end")
-    more = accepted(found)
-    if more is not None:
-        spans = spans.union(more)
+    spans = spans.union(accepted(found))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int").alias("rank")
     listed = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(rank, "start", "end", "kind"))).alias("everything"))
     return stage_table(listed.select("row", F.filter("everything", lambda s: s["rank"] <= len(BASE)).alias("base"), "everything"))
@@ -191,7 +191,8 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     Overlapping spans become one stretch, named after the first. Texts
     without personal data, and all other columns, stay as they are.
     """
-    rows = numbered(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[text].alias("body")))
+    rows = numbered(docs, "row_number")
+    rows = rows.select(F.col("row_number").alias("row"), F.struct(*[rows[c] for c in docs.columns]).alias("doc"), rows[text].alias("body"))
     spans = spans_of(rows.select("row", "body")).select("row", F.explode("everything").alias("s")).select("row", "s.*")
     # A span opens a stretch where all earlier ones have ended.
     order = Window.partitionBy("row").orderBy("start", F.desc("end"), "rank")

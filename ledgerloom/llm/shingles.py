@@ -12,6 +12,8 @@ import xxhash
 from ledgerloom.llm.tokens import split_words
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+NONE = np.empty(0, np.uint64)
+CELLS = 256
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -45,14 +47,16 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return found
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+def signatures(shingles: np.ndarray, percent: int, common: np.ndarray = NONE) -> np.ndarray:
     """Signatures of which any two sets with a Jaccard similarity of ``percent`` share one.
 
     Sizes of similar sets lie on the same or neighbouring steps of a geometric
     scale. For each of two steps the universe is cut into more parts than two
     similar sets of these sizes can differ in elements, so at least one part of
     both is equal; a part's signature is the hash of what the set has there.
-    Empty parts count only for sets with so many that no other may be left.
+    Empty parts, and those whose signature is among the ascending ``common`` ones,
+    count only for sets with so many of them that no other may be left. So any
+    choice of ``common`` is right; it keeps apart sets that share a passage only.
     """
     n, found = len(shingles), []
     if not n:
@@ -68,5 +72,30 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         low = np.bincount(part, own & np.uint64(0xFFFFFFFF), parts).astype(np.uint64)
         high = np.bincount(part, own >> np.uint64(32), parts).astype(np.uint64)
         key = mixed(mixed(mixed(low) + high) + np.arange(parts, dtype=np.uint64) + np.uint64((level + 2) << 40))
-        found.append(key if (held == 0).sum() >= parts - differ else key[held > 0])
+        at = np.searchsorted(common, key)
+        told = (held > 0) & ~(np.append(common, 0)[at] == key) if len(common) else held > 0
+        found.append(key[told] if told.sum() > differ else key)
     return np.concatenate(found)
+
+
+def outline(shingles: np.ndarray) -> bytes:
+    """How many elements a set has in each of ``CELLS`` equal parts of the universe, up to 255."""
+    return np.minimum(np.bincount((mixed(shingles) >> np.uint64(56)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes()
+
+
+def with_partner(outlines: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may have a similar one among the others, going by their outlines.
+
+    What the outlines of two sets differ by is at most what the sets differ by, so
+    no set with a similar one is missed.
+    """
+    found = np.zeros(len(sizes), bool)
+    outlines = outlines.astype(np.int16)
+    for me in range(len(sizes)):
+        if not found[me]:
+            differ = np.abs(outlines - outlines[me]).sum(1, dtype=np.int64)
+            near = (100 + percent) * differ <= (100 - percent) * (sizes + sizes[me])
+            near[me] = False
+            found |= near
+            found[me] = near.any()
+    return found

@@ -5,6 +5,9 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -35,3 +38,20 @@ def odd_documents(spark: SparkSession) -> DataFrame:
 
 def empty_documents(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SCHEMA)
+
+
+@contextmanager
+def fewer_cores(spark: SparkSession) -> Iterator[None]:
+    """Spark deals files out to tasks as after the loss of most executors."""
+    name = "spark.sql.leafNodeDefaultParallelism"
+    spark.conf.set(name, "1")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def in_many_parts(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` stored so that their tasks depend on the number of cores."""
+    docs.repartition(12).write.parquet(path)
+    return spark.read.parquet(path)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ledgerloom.llm import ngram_join, prefix_tree, shingles
-from tests.llm.odd_rows import documents, empty_documents, odd_documents
+from tests.llm.odd_rows import documents, empty_documents, fewer_cores, in_many_parts, odd_documents
 
 
 def _shingles(text, size):
@@ -50,6 +50,16 @@ def test_components_equal_all_pairs(spark, size, percent, seed):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
 
 
+def test_large_places_and_a_change_of_cores_lose_no_link(spark, scratch, monkeypatch):
+    for name, limit in {"BLOCK_SHINGLES": 300, "BLOCK_SETS": 3, "SAMPLED": 1, "COMMON": 2}.items():
+        monkeypatch.setattr(ngram_join, name, limit)
+    texts = _texts(random.Random(5))
+    want = dict(enumerate(_components([_shingles(t, 3) for t in texts], 80)))
+    found = ngram_join.near_duplicates(in_many_parts(spark, documents(spark, texts), f"{scratch}/docs"), 3, 80)
+    with fewer_cores(spark):
+        assert {r.doc_id: r.component_id for r in found.collect()} == want
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90])
 def test_tree_and_signatures_lose_no_link(percent):
     rng = np.random.default_rng(percent)

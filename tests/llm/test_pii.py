@@ -8,7 +8,7 @@ import random
 import re
 
 from ledgerloom.llm import pii
-from tests.llm.odd_rows import documents, empty_documents, odd_documents
+from tests.llm.odd_rows import documents, empty_documents, fewer_cores, in_many_parts, odd_documents
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -90,6 +90,29 @@ def test_trees_learn_from_rare_valid_matches_among_many_bare_numbers(spark):
     assert not any(found[i] for i in range(300, 700))
 
 
+def test_few_examples_do_not_switch_the_search_off(spark):
+    """Credentials, accounts and places are made up for the test."""
+    texts = {
+        "secret": "api_key = a8Kd93jf0aLq2m",
+        "iban": "pay to DE89 3704 0044 0532 0130 00 soon",
+        "ipv6": "host 2001:db8::ff00:42:8329 is down",
+        "login": "see ftp://joe:pa55w0rd@files.example.com/x",
+        "street": "lives at 12 North Elm Street now",
+        "address": "joe (at) example (dot) org",
+    }
+    plain = ["at 12:30:45 we met", "in 2 Parts of the Road", "http://example.com:80/a@b", "the key is that all went well"]
+    found = [r.spans for r in pii.find(documents(spark, [*texts.values(), *plain])).orderBy("doc_id").collect()]
+    assert all(kind in spans for kind, spans in zip(texts, found)) and not any(found[len(texts) :])
+
+
+def test_spans_outlive_a_change_of_cores(spark, scratch):
+    docs = in_many_parts(spark, documents(spark, [f"text {i} of a{i}@b.cd" for i in range(60)]), f"{scratch}/docs")
+    found, redacted = pii.find(docs), pii.redact(docs)
+    with fewer_cores(spark):
+        assert found.where("n_email = 1").count() == 60
+        assert redacted.where("text LIKE '%[EMAIL]'").count() == 60
+
+
 def test_odd_and_empty_tables(spark):
     odd = odd_documents(spark)
     assert pii.find(odd).count() == odd.count()
