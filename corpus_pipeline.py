@@ -37,7 +37,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group that shares four fifths of its five-word shingles."""
     rows = with_places(docs)
-    groups = near_duplicates(rows, size=5, percent=80, key="row_place")
+    groups = near_duplicates(rows, size=5, percent=80, key="row_place", number="row_number")
     return without(rows, stage_table(groups.filter("row_place != component_id").select("row_place")))
 
 
