@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,3 +104,32 @@ def misspelt_beneficiaries(rejected: DataFrame, beneficiaries: DataFrame, max_di
     )
     each = nearest.select("*", F.explode("_near").alias("_b")).where(F.col("_b.distance") == F.col("distance"))
     return each.select("key", "_b.state_key", "distance", "n_rows", "n_files", "lost_total")
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that two tables with equal columns hold in different numbers: what ``after`` ``'removed'`` or ``'added'``, and how many copies."""
+    counted = before.withColumn("_n", F.lit(-1)).unionByName(after.withColumn("_n", F.lit(1)))
+    changed = counted.groupBy(*before.columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+    change = F.when(F.col("_n") < 0, "removed").otherwise("added")
+    return changed.select(*before.columns, change.alias("change"), F.abs("_n").cast("bigint").alias("copies"))
+
+
+def totals_in_force(versions: DataFrame, until: datetime | None, first_month: int = 4) -> DataFrame:
+    """The versions of each beneficiary and month by the fiscal years in which they were current.
+
+    A version's span is cut into its fiscal years, which are few, so spans and
+    years meet by an equal key instead of by comparing ranges. Versions without an
+    end are current up to and including ``until``.
+    """
+    fiscal_year = lambda moment: F.year(F.add_months(moment.cast("date"), 1 - first_month))
+    last = F.coalesce(F.col("valid_to") - F.expr("INTERVAL '0.000001' SECOND"), F.lit(until).cast("timestamp_ntz"))
+    current = versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))).select(
+        "state", "disbursement_date", "version", "total", F.explode(F.sequence(fiscal_year(F.col("valid_from")), fiscal_year(last))).alias("fiscal_year")
+    )
+    return current.groupBy("state", "disbursement_date", "fiscal_year").agg(
+        F.count("*").alias("versions"),
+        F.min_by("total", "version").alias("first_total"),
+        F.max_by("total", "version").alias("last_total"),
+        F.min("total").alias("lowest"),
+        F.max("total").alias("highest"),
+    )

@@ -59,8 +59,7 @@ def resolve_headers(headers: DataFrame, aliases: DataFrame) -> DataFrame:
     chosen = winners.join(a.select("entry_idx", F.col("target_column").alias("_alias_col")), "entry_idx").drop("entry_idx")
     # One pass over the headers settles both rules: an alias choice, else a
     # header that already carries a target name keeps it.
-    # Derived from the alias table, whose size was checked above.
-    targets = F.broadcast(a.select(F.col("target_column").alias("_target")).distinct())
+    targets = bounded_broadcast(aliases.select(F.col("target_column").alias("_target")).distinct())
     j = headers.join(chosen, ["file_id", "pos"], "left").join(targets, F.col("header") == F.col("_target"), "left")
     column = F.coalesce(F.col("_alias_col"), F.col("_target"))
     rule = F.when(F.col("_alias_col").isNotNull(), F.lit("alias")).otherwise(F.lit("kept"))

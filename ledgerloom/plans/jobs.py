@@ -80,11 +80,11 @@ def file_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- workbooks and sheets --------------------------------------------------
 
-def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded rows of every raw workbook; undecodable ones are written to a
-    report table (``undecodable`` under the run folder) by file id."""
+def scan_workbooks(spark: SparkSession, folder: str, undecodable: str | None = None) -> DataFrame:
+    """Decoded rows of every raw workbook; undecodable ones are written to the
+    table ``undecodable`` by file id."""
     decoded = workbooks.staged_decode(_store(spark, folder).workbook_blobs)
-    sinks.write_table(workbooks.undecodable_workbooks(decoded), f"{work_dir(spark)}/undecodable")
+    sinks.write_table(workbooks.undecodable_workbooks(decoded), undecodable or f"{work_dir(spark)}/undecodable")
     return workbooks.scan_workbooks(decoded)
 
 
@@ -169,13 +169,13 @@ def approx_distinct_state_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- the load --------------------------------------------------------------
 
-def load_allocations(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The whole load: write the audit and replace the fact table at ``target``
-    (a path or a table's name), unless nothing loads."""
+def load_allocations(spark: SparkSession, folder: str, target: str | None = None, audit: str | None = None) -> DataFrame:
+    """The whole load: write the per-file audit to ``audit`` and replace the fact
+    table at ``target`` (paths or table names), unless nothing loads."""
     ld = _load(spark, folder)
     out = work_dir(spark)
     target = target or f"{out}/fact"
-    sinks.write_table(ld.audit, f"{out}/audit")
+    sinks.write_table(ld.audit, audit or f"{out}/audit")
     action, _ = sinks.guarded_replace(ld.fact, target)
     if action == "skipped":
         return spark.createDataFrame([], ld.fact.schema)
@@ -316,12 +316,11 @@ def revision_differences(spark: SparkSession, folder: str) -> DataFrame:
     return aud.revision_differences(_load(spark, folder).fact_with_file)
 
 
-def watermarked_monthly_totals(spark: SparkSession, folder: str, delay_days: int = 90) -> DataFrame:
-    """Monthly totals without late workbooks; the late ones are written to a
-    report table (``late_files`` under the run folder)."""
+def watermarked_monthly_totals(spark: SparkSession, folder: str, delay_days: int = 90, late: str | None = None) -> DataFrame:
+    """Monthly totals without late workbooks, which are written to the table ``late``."""
     fw = _load(spark, folder).fact_with_file
     flags = watermark.file_flags(fw, delay_days)
-    sinks.write_table(flags.where(F.col("late")).drop("late"), f"{work_dir(spark)}/late_files")
+    sinks.write_table(flags.where(F.col("late")).drop("late"), late or f"{work_dir(spark)}/late_files")
     return watermark.watermarked_monthly_totals(fw, delay_days, flags)
 
 

@@ -40,6 +40,8 @@ def read_target(spark: SparkSession, target: str, fmt: str = "parquet", options:
 
 
 def _save(df: DataFrame, target: str, mode: str, fmt: str, options: dict | None, partition_by) -> None:
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)  # a few files per folder instead of one per task
     w = df.write.format(fmt).options(**options or {}).mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -55,9 +57,28 @@ def _rename(spark: SparkSession, old: str, new: str) -> None:
         raise OSError(f"could not rename {old} to {new}")
 
 
+def _siblings(spark: SparkSession, target: str) -> list[str]:
+    """Names of the tables or folders that begin like ``target``."""
+    if not _is_path(target):
+        database, _, name = target.rpartition(".")
+        return [t.name for t in spark.catalog.listTables(database or None) if t.name.startswith(name)]
+    fs, path = _file_system(spark, target)
+    found = fs.listStatus(path.getParent()) if fs.exists(path.getParent()) else []
+    return [f.getPath().getName() for f in found if f.getPath().getName().startswith(path.getName())]
+
+
+def _undo_unfinished(spark: SparkSession, target: str) -> None:
+    """Put the earlier rows back if a run ended after it moved them away and before the new ones took their place."""
+    if target_exists(spark, target):
+        return
+    names = _siblings(spark, target)
+    for old in names:
+        if "_replaced_" in old and old.replace("_replaced_", "_new_") in names:
+            return _rename(spark, f"{target}_replaced_{old.rpartition('_')[2]}", target)
+
+
 def _replace(df: DataFrame, target: str, fmt: str, options: dict | None, partition_by) -> None:
     spark, run = df.sparkSession, uuid.uuid4().hex[:12]
-    target = target.rstrip("/")
     fresh, replaced = f"{target}_new_{run}", f"{target}_replaced_{run}"
     _save(df, fresh, "errorifexists", fmt, options, partition_by)
     had_rows = target_exists(spark, target)
@@ -84,6 +105,8 @@ def write_table(
     spark = df.sparkSession
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
+    target = target.rstrip("/")
+    _undo_unfinished(spark, target)
     if mode == "overwrite" or not target_exists(spark, target):
         return _replace(df, target, fmt, options, partition_by)
     earlier = read_target(spark, target, fmt, options)
@@ -166,4 +189,4 @@ def merge_into(target: str, new_rows: DataFrame) -> None:
         return
     history = spark.read.parquet(target).where(F.col("disbursement_date").isin(months))
     merged = stage_table(merge_newest(history, new_rows))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("disbursement_date").parquet(target)
+    merged.hint("rebalance", "disbursement_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("disbursement_date").parquet(target)

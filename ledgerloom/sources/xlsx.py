@@ -19,9 +19,11 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 
-MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+# Of the relationship id of a tab, in transitional and in strict documents.
+REL_NAMESPACES = (
+    "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+    "http://purl.oclc.org/ooxml/officeDocument/relationships",
+)
 
 # Decoded rows per Arrow batch handed back to Spark, bounding output memory.
 OUTPUT_BATCH_ROWS = 8192
@@ -34,7 +36,12 @@ class WorkbookError(Exception):
 
 
 def _q(tag: str) -> str:
-    return f"{{{MAIN_NS}}}{tag}"
+    """The tag in any namespace: transitional and strict documents use different ones."""
+    return f"{{*}}{tag}"
+
+
+def _is(elem, tag: str) -> bool:
+    return elem.tag.rpartition("}")[2] == tag
 
 
 def column_index(letters: str) -> int:
@@ -68,7 +75,7 @@ def _sheet_parts(zf: zipfile.ZipFile) -> tuple[list[tuple[str, str]], str | None
     targets: dict[str, str] = {}
     shared = None
     if rels_name in zf.namelist():
-        for rel in ET.fromstring(zf.read(rels_name)).findall(f"{{{PKG_REL_NS}}}Relationship"):
+        for rel in ET.fromstring(zf.read(rels_name)).findall(_q("Relationship")):
             target = rel.get("Target", "")
             path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
             targets[rel.get("Id")] = path
@@ -77,7 +84,7 @@ def _sheet_parts(zf: zipfile.ZipFile) -> tuple[list[tuple[str, str]], str | None
     sheets = []
     container = wb.find(_q("sheets"))
     for i, sh in enumerate(container.findall(_q("sheet")) if container is not None else []):
-        rid = sh.get(f"{{{REL_NS}}}id")
+        rid = next((v for ns in REL_NAMESPACES if (v := sh.get(f"{{{ns}}}id"))), None)
         part = targets.get(rid, f"xl/worksheets/sheet{i + 1}.xml")
         sheets.append((sh.get("name", ""), part))
     return sheets, shared
@@ -103,13 +110,12 @@ def _rows_of_sheet(stream, shared: list[str]):
     """Rows of one worksheet part, parsed incrementally: each ``<row>`` is
     handled when its end tag arrives and then dropped from its parent, so memory
     holds one row at a time however large the sheet is."""
-    next_row = 0
-    row_tag, data_tag, data = _q("row"), _q("sheetData"), None
+    next_row, data = 0, None
     for event, elem in ET.iterparse(stream, events=("start", "end")):
         if event == "start":
-            data = elem if elem.tag == data_tag else data
+            data = elem if _is(elem, "sheetData") else data
             continue
-        if elem.tag != row_tag:
+        if not _is(elem, "row"):
             continue
         r = elem.get("r")
         row_idx = int(r) - 1 if r else next_row
@@ -139,9 +145,12 @@ def decode_workbook(content: bytes):
     except zipfile.BadZipFile as exc:
         raise WorkbookError("not a zip archive") from exc
     sheets, shared_part = _sheet_parts(zf)
+    parts = set(zf.namelist())
+    if not any(part in parts for _, part in sheets):
+        raise WorkbookError("no tab can be read")
     shared = _shared_strings(zf, shared_part)
     for sheet_idx, (name, part) in enumerate(sheets):
-        if part not in zf.namelist():
+        if part not in parts:
             continue
         row_idx = None
         with zf.open(part) as stream:

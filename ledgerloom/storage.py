@@ -8,9 +8,15 @@ folder, so staged tables survive the loss of any executor.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders made since the innermost ``temporary_tables`` block began.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, registered with the SparkContext."""
@@ -32,7 +38,27 @@ def stage(df: DataFrame) -> DataFrame:
 
 def work_dir(spark: SparkSession) -> str:
     """A fresh folder for one run's output tables under the checkpoint storage."""
-    return f"{checkpoint_root(spark).rstrip('/')}/ledgerloom-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/ledgerloom-{uuid.uuid4().hex[:12]}"
+    if (made := _made.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes, at the end of the block, the folders that jobs made in it under the checkpoint storage.
+
+    Collect or write results within the block: they may read staged tables.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def stage_table(df: DataFrame, codec: str = "zstd") -> DataFrame:

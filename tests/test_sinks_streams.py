@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans import jobs, sinks
 from ledgerloom.plans.load import FACT_COLUMNS, load
+from ledgerloom.sources.listing import discover_files
 from ledgerloom.sources.tables import ReportStore
+from ledgerloom.streaming import arrivals
 from ledgerloom.streaming import loads as stream
 
+from .store_builder import StoreBuilder
 
 
 def _rows(df):
@@ -161,3 +164,80 @@ def test_long_chains_of_copies_form_one_group(spark):
     nodes = spark.range(150)
     links = spark.range(149).selectExpr("id AS a", "id + 1 AS b")
     assert {r.label for r in connected_components(nodes, links).collect()} == {0}
+
+
+def test_a_write_undoes_an_unfinished_swap(spark, scratch):
+    """The earlier run ended between moving the old rows away and the new ones in."""
+    target = str(scratch / "fact")
+    sinks.write_table(spark.range(3), f"{target}_replaced_0a")
+    sinks.write_table(spark.range(9), f"{target}_new_0a")
+    sinks.write_table(spark.range(5, 6), target, "append")
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 1, 2, 5]
+
+
+def test_listings_that_repeat_files_load_each_once(spark, scratch):
+    from .test_load import odd_store
+
+    _, folder = odd_store(scratch)
+    st, listings = ReportStore(spark, str(folder)), scratch / "listings"
+    want = _rows(load(st).fact)
+    st.report_files.where("file_id % 3 > 0").coalesce(1).write.parquet(f"{listings}/first")
+    st.report_files.union(st.report_files).coalesce(1).write.parquet(f"{listings}/second")
+    (scratch / "in").mkdir()
+    for run, job in (("plain", stream.stream_load), ("incremental", lambda *a: stream.incremental_load(a[0], a[1], f"{a[2]}/target", a[2]))):
+        (scratch / "in" / run).mkdir()
+        for part in ("first", "second"):
+            source = next((listings / part).glob("*.parquet"))
+            shutil.copy(source, scratch / "in" / run / f"{part}.parquet")
+            job(st, f"{scratch}/in/{run}", f"{scratch}/{run}")
+        assert _rows(stream.read_fact(spark, f"{scratch}/{run}/{'fact' if run == 'plain' else 'loaded'}")) == want
+
+
+def test_workbooks_load_when_their_bytes_arrive(spark, scratch):
+    from .test_load import odd_store
+
+    _, folder = odd_store(scratch)
+    st, out = ReportStore(spark, str(folder)), str(scratch / "out")
+    sources = {"files": st.report_files, "bytes": st.workbook_blobs}
+    for name, rows in sources.items():
+        (scratch / name).mkdir()
+        for half in (0, 1):
+            rows.where(f"file_id % 2 = {half}").coalesce(1).write.parquet(f"{scratch}/parts/{name}{half}")
+    listed = {r.file_id for r in discover_files(st.report_files).collect()}
+    decoded = {r.file_id for r in st.sheet_rows.select("file_id").distinct().collect()}
+    came, known = set(), set()
+    # Listings before their bytes, bytes before their listings, and a run that finds nothing new.
+    for name, half in (("files", 0), ("bytes", 1), ("files", 1), ("bytes", 0), (None, 0)):
+        if name:
+            shutil.copy(next((scratch / "parts" / f"{name}{half}").glob("*.parquet")), scratch / name / f"{half}.parquet")
+            ids = {r.file_id for r in sources[name].where(f"file_id % 2 = {half}").collect()}
+            known, came = (known | ids, came) if name == "files" else (known, came | ids)
+        arrivals.load_on_delivery(st, f"{scratch}/files", f"{scratch}/bytes", out, max_files_per_trigger=1)
+        assert {r.file_id for r in arrivals.undelivered(st, out).collect()} == (listed & known) - came - decoded
+    assert _rows(arrivals.read_delivered(st, out)) == _rows(load(st).fact)
+
+
+def test_overdue_months_do_not_depend_on_batches(spark, scratch):
+    st, days = StoreBuilder(), lambda *a: dt.datetime(*a)
+    st.add_file("2016 Jan Disbursement.xlsx", 2016, modified=days(2016, 2, 10))
+    st.add_file("2016 Feb Disbursement.xlsx", 2016, modified=days(2016, 4, 30))  # just in time
+    st.add_file("2016 Mar Disbursement.xlsx", 2016, modified=days(2016, 5, 31, 0, 0, 1))  # a second late
+    st.add_file("2016 May Disbursement.xlsx", 2016, modified=days(2016, 6, 1))
+    st.base_dir = "/reports/office_b"
+    st.add_file("2016 Apr Disbursement.xlsx", 2016, modified=days(2016, 8, 1))
+    st.add_file("2016 report.xlsx", 2016, modified=days(2030, 1, 1))  # names no month
+    store = ReportStore(spark, str(st.write(scratch / "store")))
+    (scratch / "in").mkdir()
+    for i, rows in enumerate((store.report_files.where("file_id >= 103"), store.report_files.where("file_id < 103"))):
+        rows.coalesce(1).write.parquet(f"{scratch}/parts/{i}")
+        shutil.copy(next((scratch / "parts" / str(i)).glob("*.parquet")), scratch / "in" / f"{i}.parquet")
+        arrivals.watch_offices(store, f"{scratch}/in", f"{scratch}/out")
+    found = {(r.base_dir[-1], r.month_start.month): (r.due_at, r.arrived_at) for r in arrivals.overdue(arrivals.read_filed(store, f"{scratch}/out")).collect()}
+    assert found == {
+        ("a", 3): (days(2016, 5, 31), days(2016, 5, 31, 0, 0, 1)),
+        ("a", 4): (days(2016, 6, 30), None),
+        ("b", 4): (days(2016, 6, 30), days(2016, 8, 1)),
+        ("b", 5): (days(2016, 7, 31), None),
+    }
+    warned = spark.read.parquet(f"{scratch}/out/warnings")
+    assert warned.count() == warned.select("base_dir", "month_start").distinct().count()

@@ -3,8 +3,10 @@
 import io
 import zipfile
 
+import pytest
+
 from ledgerloom.sources import workbooks
-from ledgerloom.sources.xlsx import column_index, decode_workbook
+from ledgerloom.sources.xlsx import WorkbookError, column_index, decode_workbook
 
 from .xlsx_writer import col_letters, workbook_bytes
 
@@ -97,3 +99,28 @@ def test_decoder_output_is_chunked(monkeypatch):
     table = pa.Table.from_batches(out).to_pylist()
     assert [r["row_idx"] for r in table if r["file_id"] == 7] == list(range(7))
     assert [r["error"] is not None for r in table if r["file_id"] == 8] == [True]
+
+
+def test_strict_documents_are_read_and_workbooks_without_tabs_reported():
+    plain = workbook_bytes([("Income", [["Beneficiaries", 5]])], shared_strings=True)
+    strict = {
+        b"http://schemas.openxmlformats.org/spreadsheetml/2006/main": b"http://purl.oclc.org/ooxml/spreadsheetml/main",
+        b"http://schemas.openxmlformats.org/officeDocument/2006/relationships": b"http://purl.oclc.org/ooxml/officeDocument/relationships",
+    }
+
+    def rewritten(change):
+        out = io.BytesIO()
+        with zipfile.ZipFile(io.BytesIO(plain)) as old, zipfile.ZipFile(out, "w") as new:
+            for name in old.namelist():
+                if (part := change(name, old.read(name))) is not None:
+                    new.writestr(name, part)
+        return out.getvalue()
+
+    def in_strict(name, part):
+        for old, new in strict.items():
+            part = part.replace(old, new)
+        return part
+
+    assert list(decode_workbook(rewritten(in_strict))) == list(decode_workbook(plain)) == [(0, "Income", 0, ["Beneficiaries", "5"])]
+    with pytest.raises(WorkbookError):
+        list(decode_workbook(rewritten(lambda name, part: None if "worksheets" in name else part)))
