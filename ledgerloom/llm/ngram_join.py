@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerloom.llm.batches import one_by_one
 from ledgerloom.llm.prefix_tree import similar_groups
 from ledgerloom.llm.shingles import CELLS, NONE, outline, shingle_sets, signatures, with_partner
 from ledgerloom.llm.text import numbered, whole_text
@@ -110,22 +111,20 @@ def near_duplicates(
     key_type = dict(docs.dtypes)[key]
     rows = (docs if number else numbered(docs, "row_number")).select(F.col(number or "row_number").alias("row"), F.col(key).alias("row_id"), whole_text(F.col(text)).alias("body"))
 
-    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets(batch.column(2), size)
-            columns = [*batch.columns[:2], pa.array(map(len, sets), pa.int64()), pa.array(map(_name, sets), pa.binary()), pa.array(map(outline, sets), pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "row_id", "n_shingles", "set_name", "outline"])
+    def described(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = shingle_sets(batch.column(2), size)
+        columns = [*batch.columns[:2], pa.array(map(len, sets), pa.int64()), pa.array(map(_name, sets), pa.binary()), pa.array(map(outline, sets), pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["row", "row_id", "n_shingles", "set_name", "outline"])
 
     def signed(some: DataFrame, common: np.ndarray = NONE) -> DataFrame:
-        def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = [signatures(s, percent, common).view(np.int64) for s in shingle_sets(batch.column(1), size)]
-                row = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found])))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), row], names=["signature", "row"])
+        def marked(batch: pa.RecordBatch) -> pa.RecordBatch:
+            found = [signatures(s, percent, common).view(np.int64) for s in shingle_sets(batch.column(1), size)]
+            row = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found])))
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), row], names=["signature", "row"])
 
-        return some.select("row", "body").mapInArrow(marked, "signature bigint, row bigint")
+        return some.select("row", "body").mapInArrow(one_by_one(marked), "signature bigint, row bigint")
 
-    texts = stage_table(rows.mapInArrow(described, f"row bigint, row_id {key_type}, n_shingles bigint, set_name binary, outline binary"))
+    texts = stage_table(rows.mapInArrow(one_by_one(described), f"row bigint, row_id {key_type}, n_shingles bigint, set_name binary, outline binary"))
     sets = texts.filter("n_shingles > 0").groupBy("set_name").agg(F.min("row").alias("set_id"), F.min("row_id").alias("holder"), F.first("n_shingles").alias("n"), F.first("outline").alias("outline"))
     sets = stage_table(sets)
 
@@ -149,10 +148,9 @@ def near_duplicates(
     members = _meeting_places(stage_table(pairs), sets.select(F.col("set_id").alias("member"), "n", "outline"), percent)
     dealt = stage_table(_in_blocks(members, F.col("n"), BLOCK_SHINGLES))
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [x.tobytes() for x in shingle_sets(batch.column(4), size)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, pa.binary())], names=["place", "member", "one", "two", "shingles"])
+    def contents(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [x.tobytes() for x in shingle_sets(batch.column(4), size)]
+        return pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, pa.binary())], names=["place", "member", "one", "two", "shingles"])
 
     def linked(table: pa.Table) -> pa.Table:
         found = dict(zip(table.column("member").to_pylist(), table.column("shingles").to_pylist()))
@@ -162,7 +160,7 @@ def near_duplicates(
 
     # A set's id is the number of the first row that has it. While the list of places is small, only texts on it are moved.
     texts_met = rows.select(F.col("row").alias("member"), "body").join(bounded_broadcast(dealt, PLACES_BYTES), "member")
-    shingles = texts_met.select("place", "member", "one", "two", "body").mapInArrow(contents, "place bigint, member bigint, one bigint, two bigint, shingles binary")
+    shingles = texts_met.select("place", "member", "one", "two", "body").mapInArrow(one_by_one(contents), "place bigint, member bigint, one bigint, two bigint, shingles binary")
     met = shingles.groupBy("place", "one", "two").applyInArrow(linked, "a bigint, b bigint")
     labels = connected(stage_table(met))
 

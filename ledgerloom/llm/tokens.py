@@ -21,11 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import one_by_one
 from ledgerloom.llm.text import whole_text
 
 WORDS_AT_ONCE = 20_000
 SLICE_WORDS = 500_000
-KNOWN_WORDS = 1_000_000  # a worker forgets its words beyond so many
+KNOWN_WORDS = 1_000_000  # a worker forgets its words beyond so many,
+KNOWN_COUNTS = 500_000  # or beyond so many of which it knows the number of ids only
 
 
 @functools.cache
@@ -70,6 +72,25 @@ def word_ids(path: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(data), np.uint32), np.fromiter(map(len, data), np.int64, len(data)) // 4
 
 
+@functools.cache
+def _known_counts(path: str) -> dict[str, int]:
+    """How many ids the words have that this worker process has already encoded."""
+    return {}
+
+
+def word_lengths(path: str, words: pa.Array) -> np.ndarray:
+    """How many ids each word has."""
+    known, texts = _known_counts(path), words.to_pylist()
+    new = [w for w in texts if w not in known]
+    for at in range(0, len(new), WORDS_AT_ONCE):
+        part = new[at : at + WORDS_AT_ONCE]
+        known.update(zip(part, [len(e) for e in tokenizer(path).encode_batch_fast(part, add_special_tokens=False)]))
+    counts = np.fromiter(map(known.__getitem__, texts), np.int64, len(texts))
+    if len(known) > KNOWN_COUNTS:
+        known.clear()
+    return counts
+
+
 def gather(ids: np.ndarray, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The ids of a sequence of words, given by their numbers."""
     taken = counts[words]
@@ -110,12 +131,10 @@ def text_ids(path: str, texts: pa.Array) -> Iterator[np.ndarray]:
 def token_counts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its key and ``n_tokens``, the number of ids of its text (null: 0)."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            offsets, numbers, words = split_words(batch.column(1))
-            _, counts = word_ids(vocabulary, words)
-            upto = np.concatenate([[0], np.cumsum(counts[numbers])])[offsets]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(upto))], names=[key, "n_tokens"])
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        offsets, numbers, words = split_words(batch.column(1))
+        upto = np.concatenate([[0], np.cumsum(word_lengths(vocabulary, words)[numbers])])[offsets]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(upto))], names=[key, "n_tokens"])
 
     rows = docs.select(F.col(key), whole_text(F.col(text)).alias("body"))
-    return rows.mapInArrow(count, f"`{key}` {dict(docs.dtypes)[key]}, n_tokens bigint")
+    return rows.mapInArrow(one_by_one(count), f"`{key}` {dict(docs.dtypes)[key]}, n_tokens bigint")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import one_by_one, release
 from ledgerloom.llm.packed import packed, unpacked
 from ledgerloom.llm.text import whole_text
 from ledgerloom.llm.tokens import encoded_words, gather, split_words, tokenizer
@@ -36,21 +37,6 @@ def _block_name(words: pa.Array) -> int:
     return int.from_bytes(hashlib.blake2b(text, digest_size=8, key=hashlib.blake2b(ends).digest()).digest(), signed=True)
 
 
-def _release() -> None:
-    """Hands back memory that the last block took: several workers wait side by side on an executor."""
-    pa.default_memory_pool().release_unused()
-
-
-def _one_by_one(change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield change(batch)
-            del batch
-            _release()
-
-    return changed
-
-
 def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its key and ``ids``, little-endian unsigned 32-bit token ids.
 
@@ -86,7 +72,7 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(replies, pa.binary())], names=["block", "ids"])
 
     def in_place(texts: pa.Table, words: pa.Table) -> pa.Table:
-        _release()
+        release()
         replies = [unpacked(data) for data in words.column("ids").to_pylist()]
         part = lambda a, b: np.concatenate([r[1 + a * int(r[0]) : 1 + b * int(r[0]) if b else None] for r in replies] or [np.empty(0, "<u4")])
         sent, counts, ids = part(0, 1), part(1, 2).astype(np.int64), part(2, 0)
@@ -104,9 +90,9 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
         return pa.table({key: texts.column("row_id"), "ids": found})
 
     # Both passes take the same columns: Spark also ends a batch by its bytes, and blocks must be cut alike.
-    words = rows.mapInArrow(_one_by_one(distinct_words), "block bigint, number int, word string")
+    words = rows.mapInArrow(one_by_one(distinct_words), "block bigint, number int, word string")
     table = words.repartition("word").sortWithinPartitions("word").mapInArrow(encoded, "block bigint, ids binary")
-    texts = rows.mapInArrow(_one_by_one(numbered), f"block bigint, row_id {key_type}, numbers binary")
+    texts = rows.mapInArrow(one_by_one(numbered), f"block bigint, row_id {key_type}, numbers binary")
     return texts.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(in_place, f"`{key}` {key_type}, ids binary")
 
 
@@ -131,7 +117,7 @@ def decode(encoded: DataFrame, vocabulary: str, key: str = "doc_id", ids: str =
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(vocabulary)
         for batch in batches:
-            _release()
+            release()
             for at in range(0, len(batch), 256):
                 part, texts = batch.slice(at, 256), []
                 for data in part.column(1).to_pylist():
