@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.batches import one_by_one
 from ledgerloom.llm.text import whole_text
 
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 5_000
+TEXTS_AT_ONCE = 2_000
 SLICE_WORDS = 500_000
 KNOWN_WORDS = 1_000_000  # a worker forgets its words beyond so many,
 KNOWN_COUNTS = 500_000  # or beyond so many of which it knows the number of ids only
@@ -132,9 +133,11 @@ def token_counts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     """One row per row of ``docs``: its key and ``n_tokens``, the number of ids of its text (null: 0)."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        offsets, numbers, words = split_words(batch.column(1))
-        upto = np.concatenate([[0], np.cumsum(word_lengths(vocabulary, words)[numbers])])[offsets]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(upto))], names=[key, "n_tokens"])
+        found = [np.empty(0, np.int64)]
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            offsets, numbers, words = split_words(batch.column(1).slice(at, TEXTS_AT_ONCE))
+            found.append(np.diff(np.concatenate([[0], np.cumsum(word_lengths(vocabulary, words)[numbers])])[offsets]))
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(found))], names=[key, "n_tokens"])
 
     rows = docs.select(F.col(key), whole_text(F.col(text)).alias("body"))
     return rows.mapInArrow(one_by_one(count), f"`{key}` {dict(docs.dtypes)[key]}, n_tokens bigint")
