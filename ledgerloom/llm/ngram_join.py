@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 
 from ledgerloom.llm.batches import one_by_one
 from ledgerloom.llm.prefix_tree import similar_groups
-from ledgerloom.llm.shingles import CELLS, NONE, outline, shingle_sets, signatures, with_partner
+from ledgerloom.llm.shingles import CELLS, NONE, each_set, outline, signatures, with_partner
 from ledgerloom.llm.text import numbered, whole_text
 from ledgerloom.operators.dims import bounded_broadcast
 from ledgerloom.storage import stage_table
@@ -112,13 +112,14 @@ def near_duplicates(
     rows = (docs if number else numbered(docs, "row_number")).select(F.col(number or "row_number").alias("row"), F.col(key).alias("row_id"), whole_text(F.col(text)).alias("body"))
 
     def described(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = shingle_sets(batch.column(2), size)
-        columns = [*batch.columns[:2], pa.array(map(len, sets), pa.int64()), pa.array(map(_name, sets), pa.binary()), pa.array(map(outline, sets), pa.binary())]
+        found = [(len(s), _name(s), outline(s)) for s in each_set(batch.column(2), size)]
+        sizes, names, outlines = zip(*found) if found else ([], [], [])
+        columns = [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(outlines, pa.binary())]
         return pa.RecordBatch.from_arrays(columns, names=["row", "row_id", "n_shingles", "set_name", "outline"])
 
     def signed(some: DataFrame, common: np.ndarray = NONE) -> DataFrame:
         def marked(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = [signatures(s, percent, common).view(np.int64) for s in shingle_sets(batch.column(1), size)]
+            found = [signatures(s, percent, common).view(np.int64) for s in each_set(batch.column(1), size)]
             row = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found])))
             return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), row], names=["signature", "row"])
 
@@ -149,7 +150,7 @@ def near_duplicates(
     dealt = stage_table(_in_blocks(members, F.col("n"), BLOCK_SHINGLES))
 
     def contents(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [x.tobytes() for x in shingle_sets(batch.column(4), size)]
+        found = [x.tobytes() for x in each_set(batch.column(4), size)]
         return pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, pa.binary())], names=["place", "member", "one", "two", "shingles"])
 
     def linked(table: pa.Table) -> pa.Table:

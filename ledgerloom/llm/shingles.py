@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from ledgerloom.llm.tokens import split_words
 MIX = np.uint64(0x9E3779B97F4A7C15)
 NONE = np.empty(0, np.uint64)
 CELLS = 256
+TEXTS_AT_ONCE = 1_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -47,6 +49,12 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return found
 
 
+def each_set(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The texts' ``shingle_sets`` one after the other, of which only some are in memory."""
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        yield from shingle_sets(texts.slice(at, TEXTS_AT_ONCE), size)
+
+
 def signatures(shingles: np.ndarray, percent: int, common: np.ndarray = NONE) -> np.ndarray:
     """Signatures of which any two sets with a Jaccard similarity of ``percent`` share one.
 
