@@ -134,10 +134,11 @@ def _rows_of_sheet(stream, shared: list[str]):
         yield row_idx, [values.get(i) for i in range(width)]
 
 
-def decode_workbook(content: bytes):
+def decode_workbook(content: bytes, tab: str | None = None):
     """Yields the rows of every worksheet: ``(sheet_idx, sheet_name, row_idx, cells)``.
 
-    A worksheet without rows yields one entry with null ``row_idx`` and cells.
+    With ``tab``, only worksheets of that name are parsed, whatever its case and
+    outer spaces. A worksheet without rows yields one entry with null ``row_idx`` and cells.
     Raises ``WorkbookError`` (or a zip/XML error) for unreadable bytes.
     """
     try:
@@ -150,7 +151,7 @@ def decode_workbook(content: bytes):
         raise WorkbookError("no tab can be read")
     shared = _shared_strings(zf, shared_part)
     for sheet_idx, (name, part) in enumerate(sheets):
-        if part not in parts:
+        if part not in parts or (tab is not None and name.strip().lower() != tab.strip().lower()):
             continue
         row_idx = None
         with zf.open(part) as stream:
@@ -160,7 +161,7 @@ def decode_workbook(content: bytes):
             yield sheet_idx, name, None, None
 
 
-def decode_batches(batches):
+def decode_batches(batches, tab=None):
     """``mapInArrow`` body: ``(file_id, content)`` batches to decoded rows.
 
     A workbook that fails to decode yields a row with ``error`` set, after the
@@ -195,7 +196,7 @@ def decode_batches(batches):
         ids = batch.column("file_id").to_pylist()
         blobs = batch.column("content").to_pylist()
         for file_id, blob in zip(ids, blobs):
-            rows = decode_workbook(blob or b"")
+            rows = decode_workbook(blob or b"", tab)
             while True:
                 try:
                     row = next(rows, None)
