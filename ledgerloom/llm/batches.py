@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -10,6 +11,9 @@ import pyarrow as pa
 def release() -> None:
     """Hands back memory that earlier batches took: several workers wait side by side on an executor."""
     pa.default_memory_pool().release_unused()
+    # The C library keeps freed pages below those still in use, unless it is told to look for them.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def one_by_one(change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

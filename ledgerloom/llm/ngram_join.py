@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerloom.llm.batches import one_by_one
+from ledgerloom.llm.batches import one_by_one, release
 from ledgerloom.llm.prefix_tree import similar_groups
 from ledgerloom.llm.shingles import CELLS, NONE, each_set, outline, signatures, with_partner
 from ledgerloom.llm.text import numbered, whole_text
@@ -35,6 +35,7 @@ from ledgerloom.storage import stage_table
 BLOCK_SHINGLES = 3_000_000
 BLOCK_SETS = 50_000
 PLACES_BYTES = 128 << 20
+LARGE_BYTES = 4 << 20  # of a place before which memory of earlier ones is handed back
 SAMPLED = 8  # one text in so many is searched for signatures of common passages,
 COMMON = 4  # which occur in so many of these,
 MOST_COMMON = 1 << 20  # and of which no more are kept
@@ -154,6 +155,8 @@ def near_duplicates(
         return pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, pa.binary())], names=["place", "member", "one", "two", "shingles"])
 
     def linked(table: pa.Table) -> pa.Table:
+        if table.nbytes > LARGE_BYTES:
+            release()
         found = dict(zip(table.column("member").to_pylist(), table.column("shingles").to_pylist()))
         ids = list(found)
         links = similar_groups([np.frombuffer(x, np.uint64) for x in found.values()], percent)

@@ -15,7 +15,7 @@ from ledgerloom.llm.tokens import split_words
 MIX = np.uint64(0x9E3779B97F4A7C15)
 NONE = np.empty(0, np.uint64)
 CELLS = 256
-TEXTS_AT_ONCE = 1_000
+TEXTS_AT_ONCE = 300
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import one_by_one
+from ledgerloom.llm.batches import one_by_one, release
 from ledgerloom.llm.text import whole_text
 
 WORDS_AT_ONCE = 5_000
@@ -40,6 +40,7 @@ def tokenizer(path: str):
     found = Tokenizer.from_file(path)
     found.no_truncation()
     found.no_padding()
+    release()  # reading the file takes more than keeping it
     return found
 
 
