@@ -1,6 +1,9 @@
 """Jobs without reference SQL, checked against brute-force Python."""
 
+import datetime as dt
+import itertools
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -49,6 +52,43 @@ def test_near_duplicates_brute_force(spark, loaded):
     assert any(size > 1 for _, size in got.values())
 
 
+def _groups(sets, threshold):
+    """Smallest number each set of one month is linked with, by comparing every pair."""
+    label = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+    return label
+
+
+def _files(spark, sets):
+    rows = [(i, dt.date(2020, 1, 1), f"s{e % 40}", e) for i, s in enumerate(sets) for e in s]
+    return spark.createDataFrame(rows, "file_id bigint, disbursement_date date, state string, total_gross_amount bigint")
+
+
+@pytest.mark.parametrize("threshold", [0.9, 0.75])
+def test_near_duplicates_among_changed_copies(spark, threshold):
+    """Copies of three reports with changed, missing and added figures, from hardly to wholly different."""
+    rng = random.Random(5)
+    sets = []
+    for i in range(150):
+        report = set(range(1000 * (i % 3), 1000 * (i % 3) + rng.choice((20, 37))))
+        report -= set(rng.sample(sorted(report), rng.choice((0, 1, 2, 3, 12))))
+        sets.append(report | {rng.randrange(5000, 5040) for _ in range(rng.choice((0, 1, 2, 3, 12)))})
+    found = similarity.near_duplicate_files(_files(spark, sets), threshold).orderBy("file_id").collect()
+    want = _groups(sets, threshold)
+    assert [(r.group_id, r.group_size) for r in found] == [(g, want.count(g)) for g in want]
+    assert 3 < len(set(want)) < 150
+
+
+def test_links_grow_with_the_near_copies_not_with_their_pairs(spark):
+    sets = [set(range(30)) | {1000 + i} for i in range(300)]
+    files = similarity.file_sets(_files(spark, sets)).withColumnRenamed("file_id", "id")
+    links = similarity.jaccard_links(similarity.rarest_first(files).checkpoint(), 0.9)
+    assert len(sets) - 1 <= links.count() < 10 * len(sets)
+
+
 def test_watermark_brute_force(spark, loaded):
     import datetime as dt
     import calendar
