@@ -15,18 +15,26 @@ def consensus_allocations(fact_with_file: DataFrame) -> DataFrame:
 
     A workbook that repeats a beneficiary votes with its largest value. ``files``
     counts the voting workbooks, ``agreeing`` those that voted for the chosen total.
+
+    Rows are dealt out by beneficiary and month before anything is gathered, and
+    votes are counted by plain numbers, so a task holds its own rows once and no more.
     """
-    votes = fact_with_file.groupBy(*PAIR, "file_id", "modified_at").agg(*[F.max(c).alias(c) for c in AMOUNT_COLUMNS])
+    arrivals = Window.partitionBy(*PAIR).orderBy("modified_at", "file_id")
+    # Rows of one workbook share a rank, which is the row number of the first of them.
+    numbered = fact_with_file.select(*PAIR, "file_id", "modified_at", *AMOUNT_COLUMNS, F.rank().over(arrivals).alias("arrival"), F.row_number().over(arrivals).alias("place"))
+    in_file = Window.partitionBy(*PAIR, "modified_at", "file_id")
+    votes = numbered.select(*PAIR, "arrival", "place", *[F.max(c).over(in_file).alias(c) for c in AMOUNT_COLUMNS]).where("place = arrival")
     cells = F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in AMOUNT_COLUMNS]))
-    counted = votes.select(*PAIR, "file_id", "modified_at", cells).groupBy(*PAIR, "measure", "value")
-    counted = counted.agg(F.count("*").alias("votes"), F.max(F.struct("modified_at", "file_id")).alias("latest"))
+    counted = votes.select(*PAIR, "arrival", cells).groupBy(*PAIR, "measure", "value")
+    counted = counted.agg(F.count("*").alias("votes"), F.max("arrival").alias("latest"))
     of = lambda c: F.col("measure") == c
-    chosen = [F.max_by("value", F.when(of(c), F.struct("votes", "latest"))).alias(c) for c in AMOUNT_COLUMNS]
+    order = F.shiftleft("votes", 32) + F.col("latest")  # by votes, then by arrival
+    chosen = [F.max_by("value", F.when(of(c), order)).alias(c) for c in AMOUNT_COLUMNS]
     total = of("total_gross_amount")
     return counted.groupBy(*PAIR).agg(
         *chosen,
         F.sum(F.when(total, F.col("votes"))).cast("bigint").alias("files"),
-        F.max_by("votes", F.when(total, F.struct("votes", "latest"))).cast("bigint").alias("agreeing"),
+        F.max_by("votes", F.when(total, order)).cast("bigint").alias("agreeing"),
     )
 
 

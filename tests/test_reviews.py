@@ -50,6 +50,12 @@ def test_consensus_takes_what_most_workbooks_report(reports):
         assert (found[key].files, found[key].agreeing) == (len(by_file), counts[best])
 
 
+def test_votes_are_counted_where_the_rows_were_dealt_out(reports):
+    """Sorting every vote, or gathering rows before they are dealt out, takes a task's memory many times over."""
+    plan = consensus.consensus_allocations(reports[1])._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and plan.count("Exchange") == 1
+
+
 def test_slumps_lie_below_an_earlier_peak(spark):
     months = [dt.date(2020 + i // 12, i % 12 + 1, 1) for i in range(40)]
     rng = random.Random(1)
