@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,26 +12,27 @@ from .headers import AMOUNT_COLUMNS
 PAIR = ["state", "disbursement_date"]
 
 
-def consensus_allocations(fact_with_file: DataFrame) -> DataFrame:
+def consensus_allocations(fact_with_file: DataFrame, amounts: Sequence[str] = AMOUNT_COLUMNS) -> DataFrame:
     """Each amount as most workbooks report it; among equally frequent ones, as the latest of their workbooks does.
 
     A workbook that repeats a beneficiary votes with its largest value. ``files``
     counts the voting workbooks, ``agreeing`` those that voted for the chosen total.
+    ``amounts`` are the columns to settle, the total among them.
 
     Rows are dealt out by beneficiary and month before anything is gathered, and
     votes are counted by plain numbers, so a task holds its own rows once and no more.
     """
     arrivals = Window.partitionBy(*PAIR).orderBy("modified_at", "file_id")
     # Rows of one workbook share a rank, which is the row number of the first of them.
-    numbered = fact_with_file.select(*PAIR, "file_id", "modified_at", *AMOUNT_COLUMNS, F.rank().over(arrivals).alias("arrival"), F.row_number().over(arrivals).alias("place"))
+    numbered = fact_with_file.select(*PAIR, "file_id", "modified_at", *amounts, F.rank().over(arrivals).alias("arrival"), F.row_number().over(arrivals).alias("place"))
     in_file = Window.partitionBy(*PAIR, "modified_at", "file_id")
-    votes = numbered.select(*PAIR, "arrival", "place", *[F.max(c).over(in_file).alias(c) for c in AMOUNT_COLUMNS]).where("place = arrival")
-    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in AMOUNT_COLUMNS]))
+    votes = numbered.select(*PAIR, "arrival", "place", *[F.max(c).over(in_file).alias(c) for c in amounts]).where("place = arrival")
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in amounts]))
     counted = votes.select(*PAIR, "arrival", cells).groupBy(*PAIR, "measure", "value")
     counted = counted.agg(F.count("*").alias("votes"), F.max("arrival").alias("latest"))
     of = lambda c: F.col("measure") == c
     order = F.shiftleft("votes", 32) + F.col("latest")  # by votes, then by arrival
-    chosen = [F.max_by("value", F.when(of(c), order)).alias(c) for c in AMOUNT_COLUMNS]
+    chosen = [F.max_by("value", F.when(of(c), order)).alias(c) for c in amounts]
     total = of("total_gross_amount")
     return counted.groupBy(*PAIR).agg(
         *chosen,

@@ -38,7 +38,7 @@ def consensus_allocations(spark: SparkSession, folder: str, target: str | None =
 
 def allocation_slumps(spark: SparkSession, folder: str) -> DataFrame:
     """Spells below an earlier peak in each beneficiary's settled monthly totals."""
-    return consensus.allocation_slumps(consensus.consensus_allocations(_load(spark, folder).fact_with_file))
+    return consensus.allocation_slumps(consensus.consensus_allocations(_load(spark, folder).fact_with_file, ["total_gross_amount"]))
 
 
 def preview_reload_changes(spark: SparkSession, folder: str) -> DataFrame:

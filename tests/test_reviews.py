@@ -56,6 +56,13 @@ def test_votes_are_counted_where_the_rows_were_dealt_out(reports):
     assert "SortAggregate" not in plan and plan.count("Exchange") == 1
 
 
+def test_totals_settled_alone_equal_those_settled_with_all_amounts(reports):
+    columns = [*consensus.PAIR, "total_gross_amount", "files", "agreeing"]
+    alone = consensus.consensus_allocations(reports[1], ["total_gross_amount"])
+    assert alone.columns == columns
+    assert set(alone.collect()) == set(consensus.consensus_allocations(reports[1]).select(columns).collect())
+
+
 def test_slumps_lie_below_an_earlier_peak(spark):
     months = [dt.date(2020 + i // 12, i % 12 + 1, 1) for i in range(40)]
     rng = random.Random(1)
