@@ -40,9 +40,8 @@ GENERATORS = {
     "street": r"(?<![0-9A-Za-z.,])[0-9]{1,5}\x20(?:[A-Z][a-z]++\x20){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd)(?![A-Za-z])",
 }
 KINDS = [*BASE, *GENERATORS]
-DRAWN_IN_PARTS = 64
 CONTEXT = 40  # code points on either side that the trees look at
-EXAMPLES = 700  # labelled matches of each kind and label that the trees learn from, chosen by hash
+EXAMPLES = 700  # that the labelled matches of one kind and label count as at most, however many they are
 PRECISION = 0.98
 USUAL = 50  # the threshold in percent without examples, which counts as much as
 ASSUMED = 25  # so many of them
@@ -112,6 +111,7 @@ def _features() -> list[Column]:
 def accepted(found: DataFrame) -> DataFrame:
     """The generators' candidates that the trees select.
 
+    The trees learn from every base match, and those held out set the threshold.
     Valid and failed matches weigh the same in total, however rare one of them
     is: a source full of bare numbers says nothing about the candidates. The
     threshold moves from ``USUAL`` to the lowest precise one as examples increase.
@@ -123,17 +123,17 @@ def accepted(found: DataFrame) -> DataFrame:
     valid = base.filter("label = 1").select(F.col("row").alias("in_row"), F.col("start").alias("from"), F.col("end").alias("upto"))
     inside = (F.col("row") == F.col("in_row")) & (F.col("start") < F.col("upto")) & (F.col("end") > F.col("from"))
     known = base.filter("label = 1").unionByName(base.filter("label = 0").join(valid, inside, "left_anti"))
-    # Each part of the rows first keeps its own first ones, so that no task draws from all matches of a kind.
-    drawn = known.withColumn("drawn", F.xxhash64("row", "kind", "start")).withColumn("part", F.pmod("drawn", F.lit(DRAWN_IN_PARTS)))
-    for among in (["kind", "label", "part"], ["kind", "label"]):
-        drawn = drawn.withColumn("nth", F.row_number().over(Window.partitionBy(*among).orderBy("drawn"))).filter(F.col("nth") <= EXAMPLES)
-    held_out = F.pmod("drawn", F.lit(3)) == 0
-    examples = stage_table(drawn.select("label", "drawn", held_out.alias("held_out"), *_features()))
-    counts = {(r["label"], r["held_out"]): r["count"] for r in examples.groupBy("label", "held_out").count().collect()}
-    failed, passed = (counts.get((label, False), 0) + counts.get((label, True), 0) for label in (0.0, 1.0))
-    if not (counts.get((0.0, False)) and counts.get((1.0, False))):
+    held_out = F.pmod(F.xxhash64("row", "kind", "start"), F.lit(3)) == 0
+    examples = stage_table(known.select("kind", "label", held_out.alias("held_out"), *_features()))
+    counts = examples.groupBy("kind", "label").agg(F.count("*").alias("all"), F.count_if("held_out").alias("held")).collect()
+    learnt = {label: sum(r["all"] - r["held"] for r in counts if r["label"] == label) for label in (0.0, 1.0)}
+    if not all(learnt.values()):
         return candidates.select("row", "kind", "start", "end")
-    examples = examples.withColumn("weight", F.when(F.col("label") == 1, 1 / passed).otherwise(1 / failed) * ((passed + failed) / 2))
+    share = {(r["kind"], r["label"]): min(r["all"], EXAMPLES) for r in counts}
+    total = {label: sum(n for (_, of), n in share.items() if of == label) for label in learnt}
+    weigh = {(r["kind"], r["label"]): share[r["kind"], r["label"]] / r["all"] / total[r["label"]] * sum(total.values()) / 2 for r in counts}
+    weight = F.coalesce(*[F.when((F.col("kind") == kind) & (F.col("label") == label), w) for (kind, label), w in weigh.items()])
+    examples = examples.withColumn("weight", weight)
     names = [c for c in examples.columns if c.startswith("f_")]
     vector = VectorAssembler(inputCols=names, outputCol="features")
     trees = GBTClassifier(maxIter=15, maxDepth=3, seed=1, weightCol="weight").fit(vector.transform(examples.filter("NOT held_out")))

@@ -8,6 +8,7 @@ import random
 import re
 
 from ledgerloom.llm import pii
+from ledgerloom.storage import stage_table
 from tests.llm.odd_rows import documents, empty_documents, fewer_cores, in_many_parts, odd_documents
 
 PLAIN = {
@@ -90,6 +91,14 @@ def test_trees_learn_from_rare_valid_matches_among_many_bare_numbers(spark):
     assert not any(found[i] for i in range(300, 700))
 
 
+def test_trees_learn_from_every_base_match(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(pii, "stage_table", lambda rows: staged.append(stage_table(rows)) or staged[-1])
+    pii.find(documents(spark, [f"a{i}@b.cd or +{10**19 + i}" for i in range(900)]))
+    (examples,) = [rows for rows in staged if "label" in rows.columns]
+    assert {(r.label, r["count"]) for r in examples.groupBy("label").count().collect()} == {(1.0, 900), (0.0, 1800)}  # a failed phone is a failed card too
+
+
 def test_few_examples_do_not_switch_the_search_off(spark):
     """Credentials, accounts and places are made up for the test."""
     texts = {
