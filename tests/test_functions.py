@@ -38,6 +38,10 @@ AMOUNTS = [
     ("99999999999999999999", 0),
     ("9223372036854775807", 9223372036854775807),
     ("0.99999999999999999999", 0),
+    ("999,999,999,999,999,999.5", 999999999999999999),
+    ("0000000000000000000012", 12),
+    ("12\n", 12),
+    ("1.2.3", 0),
 ]
 
 
@@ -47,6 +51,12 @@ def test_clean_numeric_vectors(spark):
     assert got == [v for _, v in AMOUNTS]
 
 
+def test_clean_numeric_strips_a_cell_once_at_most(spark):
+    df = spark.createDataFrame([("1",)], "c string").select(clean_numeric(F.col("c")).alias("n"))
+    assert df._jdf.queryExecution().analyzed().toString().count("(?U)") == 1
+    assert not df.schema["n"].nullable
+
+
 def test_clean_numeric_keep_sign(spark):
     df = spark.createDataFrame([("-500",), ("12-34",), ("1,000",), ("-",)], "c string")
     got = [r[0] for r in df.select(clean_numeric(F.col("c"), keep_sign=True)).collect()]
