@@ -5,13 +5,18 @@ ASCII white space. A batch of texts is therefore split into words, every
 distinct word goes through the library once, and the ids of the texts are
 gathered from those of their words with array operations. Workers remember a
 bounded number of words between batches.
+
+Where only the number of ids is wanted, words are cut further if the vocabulary
+keeps letters and punctuation apart, as their parts repeat more often.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
+import json
 import os
+import string
 from array import array
 from collections.abc import Iterator
 
@@ -28,7 +33,19 @@ WORDS_AT_ONCE = 5_000
 TEXTS_AT_ONCE = 2_000
 SLICE_WORDS = 500_000
 KNOWN_WORDS = 1_000_000  # a worker forgets its words beyond so many,
-KNOWN_COUNTS = 500_000  # or beyond so many of which it knows the number of ids only
+KNOWN_PARTS = 1_000_000  # and remembers so many parts of words, those it met last
+# Rules under which a run of ASCII letters reaches the model whole, in lower case and without its neighbours.
+LETTERS_APART = [
+    {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+]
+SPACE, LETTER, MARK = 1, 2, 4  # kinds of bytes between which texts are cut; others have kind 0
 
 
 @functools.cache
@@ -75,24 +92,73 @@ def word_ids(path: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @functools.cache
-def _known_counts(path: str) -> dict[str, int]:
-    """How many ids the words have that this worker process has already encoded."""
-    return {}
+def letters_apart(path: str) -> bool:
+    """Whether the vocabulary has the rules of ``LETTERS_APART``, and no special token of letters alone."""
+    words = tokenizer(path)
+    rules = [json.loads(rule.__getstate__()) if rule else None for rule in (words.normalizer, words.pre_tokenizer)]
+    return rules == LETTERS_APART and not any(t.content.isalpha() for t in words.get_added_tokens_decoder().values())
 
 
-def word_lengths(path: str, words: pa.Array) -> np.ndarray:
-    """How many ids each word has."""
-    known, texts = _known_counts(path), words.to_pylist()
-    new = [w for w in texts if w not in known]
-    for at in range(0, len(new), WORDS_AT_ONCE):
-        part = new[at : at + WORDS_AT_ONCE]
-        known.update(zip(part, [len(e) for e in tokenizer(path).encode_batch_fast(part, add_special_tokens=False)]))
-    counts = np.fromiter(map(known.__getitem__, texts), np.int64, len(texts))
-    if len(known) > KNOWN_COUNTS:
-        known.clear()
+@functools.cache
+def _byte_kinds(path: str) -> np.ndarray:
+    """The kind of each byte. Apostrophes may belong to letters, and so may the marks of special tokens."""
+    kinds = np.zeros(256, np.uint8)
+    kinds[list(b" \t\n\x0b\x0c\r")] = SPACE
+    if letters_apart(path):
+        special = "".join(t.content for t in tokenizer(path).get_added_tokens_decoder().values())
+        kinds[list(string.ascii_letters.encode())] = LETTER
+        kinds[[ord(c) for c in string.punctuation if c not in special + "'"]] = MARK
+    return kinds
+
+
+def split_parts(path: str, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Part offsets of the texts, and the parts: no token crosses from one to the next."""
+    texts = pa.concat_arrays([texts.cast(pa.string()), pa.array([""])])  # starts at the first byte of its own buffers
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, np.int32)[: len(texts)]
+    kinds = _byte_kinds(path)[np.frombuffer(data, np.uint8)[: ends[-1]]] if ends[-1] else np.empty(0, np.uint8)
+    first = np.zeros(len(kinds) + 1, bool)
+    change = kinds[1:] ^ kinds[:-1]
+    first[1:-1] = (change == LETTER | MARK) | (change & SPACE > 0)
+    first[ends] = True
+    starts = np.flatnonzero(first).astype(np.int32)
+    return np.searchsorted(starts, ends), pa.Array.from_buffers(pa.string(), len(starts) - 1, [None, pa.py_buffer(starts), data])
+
+
+@functools.cache
+def _known_parts(path: str) -> list[pa.Array]:
+    """The parts that this worker process met last, and how many ids each has."""
+    return [pa.array([], pa.string()), pa.array([], pa.int64())]
+
+
+def part_lengths(path: str, parts: pa.Array) -> np.ndarray:
+    """How many ids each of these distinct parts has."""
+    known = _known_parts(path)
+    place = pc.index_in(parts, value_set=known[0])
+    counts = known[1].take(place).fill_null(0).to_numpy(zero_copy_only=False).copy()
+    new = place.is_null().to_numpy(zero_copy_only=False)
+    letters = new & pc.ascii_is_alpha(parts).to_numpy(zero_copy_only=False) & letters_apart(path)
+    model = tokenizer(path).model
+    counts[letters] = [len(model.tokenize(part)) for part in pc.ascii_lower(parts.filter(pa.array(letters))).to_pylist()]
+    rest = np.flatnonzero(new & ~letters)
+    for at in range(0, len(rest), WORDS_AT_ONCE):
+        own = rest[at : at + WORDS_AT_ONCE]
+        counts[own] = [len(e) for e in tokenizer(path).encode_batch_fast(parts.take(pa.array(own)).to_pylist(), add_special_tokens=False)]
+    others = np.ones(len(known[0]), bool)
+    others[place.drop_null()] = False
+    others = pa.array(np.flatnonzero(others)[: max(KNOWN_PARTS - len(parts), 0)])
+    known[:] = pa.concat_arrays([parts, known[0].take(others)]), pa.concat_arrays([pa.array(counts), known[1].take(others)])
     return counts
 
 
+def text_lengths(path: str, texts: pa.Array) -> np.ndarray:
+    """How many ids each text has."""
+    offsets, parts = split_parts(path, texts)
+    parts = parts.dictionary_encode()
+    counts = part_lengths(path, parts.dictionary)[parts.indices.to_numpy()]
+    return np.diff(np.concatenate([[0], np.cumsum(counts)])[offsets])
+
+
 def gather(ids: np.ndarray, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The ids of a sequence of words, given by their numbers."""
     taken = counts[words]
@@ -136,8 +202,7 @@ def token_counts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [np.empty(0, np.int64)]
         for at in range(0, len(batch), TEXTS_AT_ONCE):
-            offsets, numbers, words = split_words(batch.column(1).slice(at, TEXTS_AT_ONCE))
-            found.append(np.diff(np.concatenate([[0], np.cumsum(word_lengths(vocabulary, words)[numbers])])[offsets]))
+            found.append(text_lengths(vocabulary, batch.column(1).slice(at, TEXTS_AT_ONCE)))
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(found))], names=[key, "n_tokens"])
 
     rows = docs.select(F.col(key), whole_text(F.col(text)).alias("body"))

@@ -6,8 +6,9 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from ledgerloom.llm import packing, token_files, tokens, word_table
 from tests.llm.odd_rows import documents, empty_documents, odd_documents
@@ -81,6 +82,41 @@ def test_token_files_hold_all_ids_in_key_order(spark, vocabulary, library, scrat
     assert r.doc_id == len(TEXTS) - 1
 
 
+def _mixed_texts(n):
+    """Texts made up for the test, of pieces that rules for letters, marks and special tokens may mistake."""
+    pieces = ["a", "The", "LL", "re", "s", "H", "'", "'", ",", "...", "-", "_", "<", "|", ">", "7", "\u0301", "\u0331", "\u0338", "é", "ß", "İ", "漢", "…", " ", "\n", "\x1f", "\x85"]
+    rng = random.Random(11)
+    return ["".join(rng.choices([*pieces, "<|endoftext|>"], k=rng.randint(0, 12))) for _ in range(n)]
+
+
+def test_lengths_equal_the_library(vocabulary, scratch):
+    library = Tokenizer.from_file(vocabulary)
+    texts = [t or "" for t in TEXTS] + _mixed_texts(20_000)
+    for rules in (library.pre_tokenizer, pre_tokenizers.WhitespaceSplit()):  # the second leaves letters and marks together
+        library.pre_tokenizer = rules
+        path = str(scratch / f"{type(rules).__name__}.json")
+        library.save(path)
+        for part in (texts, texts[5:], [], [""]):
+            found = tokens.text_lengths(path, pa.array(part, pa.string()))
+            assert found.tolist() == [len(e) for e in library.encode_batch(part, add_special_tokens=False)]
+
+
+def test_lengths_are_looked_up_by_parts_of_words(vocabulary, monkeypatch):
+    asked = []
+    lengths = tokens.part_lengths
+    monkeypatch.setattr(tokens, "part_lengths", lambda path, parts: asked.extend(parts.to_pylist()) or lengths(path, parts))
+    tokens.text_lengths(vocabulary, pa.array(["well, (well) well. well-well well"]))
+    assert sorted(asked) == sorted([" ", "well", ",", "(", ")", ".", "-"])
+
+
+def test_parts_met_last_are_remembered(vocabulary, monkeypatch):
+    tokens._known_parts.cache_clear()
+    monkeypatch.setattr(tokens, "KNOWN_PARTS", 3)
+    for parts in (["a", "b"], ["c", "a"], ["d"]):
+        tokens.part_lengths(vocabulary, pa.array(parts))
+    assert tokens._known_parts(vocabulary)[0].to_pylist() == ["d", "c", "a"]
+
+
 def test_packing_places_every_token_once(spark):
     rng = random.Random(3)
     sizes = [rng.choice([1, 3, 40, 64, rng.randint(1, 300)]) for _ in range(3000)] + [None, 0, 1000]
