@@ -33,7 +33,8 @@ WORDS_AT_ONCE = 5_000
 TEXTS_AT_ONCE = 2_000
 SLICE_WORDS = 500_000
 KNOWN_WORDS = 1_000_000  # a worker forgets its words beyond so many,
-KNOWN_PARTS = 1_000_000  # and remembers so many parts of words, those it met last
+KNOWN_PARTS = 1_000_000  # and remembers so many parts of words, those it met last,
+KNOWN_PART_BYTES = 64  # unless they are longer: texts without white space would fill its memory and seldom return
 # Rules under which a run of ASCII letters reaches the model whole, in lower case and without its neighbours.
 LETTERS_APART = [
     {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
@@ -146,8 +147,10 @@ def part_lengths(path: str, parts: pa.Array) -> np.ndarray:
         counts[own] = [len(e) for e in tokenizer(path).encode_batch_fast(parts.take(pa.array(own)).to_pylist(), add_special_tokens=False)]
     others = np.ones(len(known[0]), bool)
     others[place.drop_null()] = False
-    others = pa.array(np.flatnonzero(others)[: max(KNOWN_PARTS - len(parts), 0)])
-    known[:] = pa.concat_arrays([parts, known[0].take(others)]), pa.concat_arrays([pa.array(counts), known[1].take(others)])
+    short = pc.less_equal(pc.binary_length(parts), KNOWN_PART_BYTES)
+    met = parts.filter(short)
+    others = pa.array(np.flatnonzero(others)[: max(KNOWN_PARTS - len(met), 0)])
+    known[:] = pa.concat_arrays([met, known[0].take(others)]), pa.concat_arrays([pa.array(counts).filter(short), known[1].take(others)])
     return counts
 
 

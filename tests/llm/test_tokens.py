@@ -117,6 +117,14 @@ def test_parts_met_last_are_remembered(vocabulary, monkeypatch):
     assert tokens._known_parts(vocabulary)[0].to_pylist() == ["d", "c", "a"]
 
 
+def test_long_parts_are_counted_but_not_remembered(vocabulary, library):
+    tokens._known_parts.cache_clear()
+    texts = ["short", "漢字" * 500, "x" * 1000]
+    for _ in range(2):
+        assert tokens.text_lengths(vocabulary, pa.array(texts)).tolist() == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert tokens._known_parts(vocabulary)[0].to_pylist() == ["short"]
+
+
 def test_packing_places_every_token_once(spark):
     rng = random.Random(3)
     sizes = [rng.choice([1, 3, 40, 64, rng.randint(1, 300)]) for _ in range(3000)] + [None, 0, 1000]
